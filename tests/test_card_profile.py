@@ -1,7 +1,9 @@
 from pathlib import Path
 
+import pytest
+
 from rarewatch.plans import card_profile
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 
 SQL_DIR = Path(card_profile.__file__).parent
 
@@ -10,5 +12,28 @@ def sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def test_class_balance_matches_sql(spark, sf01):
-    assert_same(card_profile.class_balance(spark, sf01), sf01, sql("class_balance"))
+ORACLE_CHECKED = [
+    "class_balance", "add_elapsed_hour", "describe_card_features", "missing_counts_card_txn",
+    "hourly_class_balance", "merchant_class_balance", "duplicate_txn_report", "preview_card_rows",
+    "class_time_histogram", "class_time_density_histogram", "class_time_density_curve",
+    "feature_class_densities", "amount_box_summary", "amount_outliers",
+    "feature_correlation_matrix", "label_correlation", "class_separation_ks",
+]
+
+
+@pytest.mark.parametrize("name", ORACLE_CHECKED)
+def test_card_job_matches_sql(spark, sf01, name):
+    assert_same(getattr(card_profile, name)(spark, sf01), sf01, sql(name))
+
+
+@pytest.mark.parametrize("name", ["class_balance", "duplicate_txn_report", "amount_box_summary",
+                                  "class_separation_ks", "missing_counts_card_txn",
+                                  "feature_correlation_matrix"])
+def test_card_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(card_profile, name)(spark, odd_dir), odd_dir, sql(name))
+
+
+def test_build_training_table_drops_weak_features(spark, sf01):
+    out = card_profile.build_training_table(spark, sf01, table="card_training_test")
+    assert "V13" not in out.columns and "V14" in out.columns
+    assert_same(out, sf01, sql("build_training_table"))
