@@ -1,7 +1,7 @@
 -- Exact quartiles, whiskers and outlier counts of the amount per class.
 WITH v AS (
   SELECT "Class", Amount AS x FROM card_txn
-  WHERE "Class" IS NOT NULL AND Amount IS NOT NULL AND NOT isnan(Amount)
+  WHERE "Class" IS NOT NULL AND Amount IS NOT NULL AND NOT (CAST(Amount AS VARCHAR) IN ('nan', '-nan'))
 ), q AS (
   SELECT "Class", count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
          quantile_cont(x, 0.75) AS q3

@@ -1,7 +1,7 @@
 -- Each transaction with a class and an amount, marked when beyond its class's fences.
 WITH v AS (
   SELECT txn_id, "Class", Amount FROM card_txn
-  WHERE "Class" IS NOT NULL AND Amount IS NOT NULL AND NOT isnan(Amount)
+  WHERE "Class" IS NOT NULL AND Amount IS NOT NULL AND NOT (CAST(Amount AS VARCHAR) IN ('nan', '-nan'))
 ), f AS (
   SELECT "Class", quantile_cont(Amount, 0.25) AS q1, quantile_cont(Amount, 0.75) AS q3
   FROM v GROUP BY "Class"

@@ -6,7 +6,7 @@ WITH cells AS (
     FROM card_txn WHERE "Class" IN (0, 1))
   ON COLUMNS(* EXCLUDE (cls)) INTO NAME feature VALUE v
 ), clean AS (
-  SELECT feature, cls, v FROM cells WHERE NOT isnan(v)
+  SELECT feature, cls, v FROM cells WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))
 ), per_value AS (
   SELECT feature, v, count_if(cls = 0) AS c0, count_if(cls = 1) AS c1 FROM clean GROUP BY ALL
 ), cum AS (

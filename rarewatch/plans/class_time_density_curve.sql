@@ -1,7 +1,7 @@
 -- Gaussian kernel density of time per class on 200 points over the class's range.
 WITH v AS (
   SELECT "Class", "Time" AS x FROM card_txn
-  WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT isnan("Time")
+  WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT (CAST("Time" AS VARCHAR) IN ('nan', '-nan'))
 ), s AS (
   SELECT "Class", count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h,
          min(x) AS a, max(x) AS b

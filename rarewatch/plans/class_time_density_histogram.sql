@@ -1,7 +1,7 @@
 -- The per-class time histogram scaled to area one within each class.
 WITH v AS (
   SELECT "Class", "Time" AS x FROM card_txn
-  WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT isnan("Time")
+  WHERE "Class" IS NOT NULL AND "Time" IS NOT NULL AND NOT (CAST("Time" AS VARCHAR) IN ('nan', '-nan'))
 ), r AS (
   SELECT "Class", count(*) AS class_n,
          CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,

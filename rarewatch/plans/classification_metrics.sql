@@ -5,7 +5,7 @@ WITH labels AS (
 ), scored AS (
   SELECT s.model_version, s.probabilidade AS p, l.y
   FROM score_runs s JOIN labels l USING (id_cartao, ano_mes_ref, data_util_vencimento_fatura)
-  WHERE l.y IS NOT NULL AND s.probabilidade IS NOT NULL AND NOT isnan(s.probabilidade)
+  WHERE l.y IS NOT NULL AND s.probabilidade IS NOT NULL AND NOT (CAST(s.probabilidade AS VARCHAR) IN ('nan', '-nan'))
 ), c AS (
   SELECT model_version, count_if(p >= 0.90 AND y = 1) AS tp, count_if(p >= 0.90 AND y = 0) AS fp,
          count_if(p < 0.90 AND y = 0) AS tn, count_if(p < 0.90 AND y = 1) AS fn

@@ -6,7 +6,7 @@ WITH latest AS (
   SELECT ts FROM latest ORDER BY run_date DESC LIMIT 1
 ), pub AS (
   SELECT probabilidade FROM score_runs WHERE data_geracao = (SELECT ts FROM day)
-    AND probabilidade IS NOT NULL AND NOT isnan(probabilidade)
+    AND probabilidade IS NOT NULL AND NOT (CAST(probabilidade AS VARCHAR) IN ('nan', '-nan'))
 )
 SELECT CASE WHEN probabilidade > 0.90 THEN 'high' ELSE 'low' END AS band, probabilidade, count(*) AS n
 FROM pub GROUP BY ALL

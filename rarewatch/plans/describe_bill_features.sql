@@ -4,4 +4,4 @@ WITH cells AS (
   ON COLUMNS(*) INTO NAME feature VALUE x
 )
 SELECT feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS "min", max(x) AS "max"
-FROM cells WHERE NOT isnan(x) GROUP BY feature
+FROM cells WHERE NOT (CAST(x AS VARCHAR) IN ('nan', '-nan')) GROUP BY feature

@@ -10,5 +10,5 @@ WITH cells AS (
 SELECT feature, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev,
        min(x) AS "min", max(x) AS "max"
 FROM cells
-WHERE NOT isnan(x)
+WHERE NOT (CAST(x AS VARCHAR) IN ('nan', '-nan'))
 GROUP BY feature

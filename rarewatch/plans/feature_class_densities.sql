@@ -7,7 +7,7 @@ WITH cells AS (
     FROM card_txn WHERE "Class" IS NOT NULL)
   ON COLUMNS(* EXCLUDE (cls)) INTO NAME feature VALUE v
 ), clean AS (
-  SELECT feature, cls, v FROM cells WHERE NOT isnan(v)
+  SELECT feature, cls, v FROM cells WHERE NOT (CAST(v AS VARCHAR) IN ('nan', '-nan'))
 ), s AS (
   SELECT feature, cls, count(*) AS n, 0.5 * stddev_samp(v) * pow(count(*), -0.2) AS h,
          min(v) AS vmin, max(v) AS vmax

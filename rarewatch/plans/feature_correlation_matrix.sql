@@ -9,7 +9,7 @@ WITH base AS (
     FROM base)
   ON COLUMNS(* EXCLUDE (rid)) INTO NAME feature VALUE x
 ), clean AS (
-  SELECT rid, feature, x FROM cells WHERE NOT isnan(x)
+  SELECT rid, feature, x FROM cells WHERE NOT (CAST(x AS VARCHAR) IN ('nan', '-nan'))
 )
 SELECT a.feature AS feature_a, b.feature AS feature_b,
        CASE WHEN count(*) < 2 OR var_pop(a.x) = 0 OR var_pop(b.x) = 0 THEN NULL

@@ -7,7 +7,7 @@ WITH cells AS (
     FROM card_txn)
   ON COLUMNS(* EXCLUDE (y)) INTO NAME feature VALUE x
 ), clean AS (
-  SELECT feature, x, y FROM cells WHERE NOT isnan(x) AND y IS NOT NULL
+  SELECT feature, x, y FROM cells WHERE NOT (CAST(x AS VARCHAR) IN ('nan', '-nan')) AND y IS NOT NULL
 )
 SELECT feature,
        CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS r

@@ -38,6 +38,6 @@ WITH cells AS (
     FROM card_txn)
   ON COLUMNS(*) INTO NAME feature VALUE x
 )
-SELECT feature, count_if(isnan(x)) AS n_missing
+SELECT feature, count_if((CAST(x AS VARCHAR) IN ('nan', '-nan'))) AS n_missing
 FROM cells
 GROUP BY feature

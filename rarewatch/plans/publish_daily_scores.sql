@@ -4,7 +4,7 @@ WITH latest AS (
   FROM score_runs GROUP BY 1
 )
 SELECT s.*, l.run_date,
-       CAST(CASE WHEN isnan(probabilidade) THEN NULL
+       CAST(CASE WHEN (CAST(probabilidade AS VARCHAR) IN ('nan', '-nan')) THEN NULL
                  WHEN probabilidade >= 0.90 THEN 1
                  WHEN probabilidade < 0.90 THEN 0 END AS INTEGER) AS flag
 FROM score_runs s JOIN latest l ON s.data_geracao = l.ts

@@ -4,7 +4,7 @@ WITH latest AS (
   FROM score_runs GROUP BY 1
 ), pub AS (
   SELECT l.run_date, s.probabilidade AS p FROM score_runs s JOIN latest l ON s.data_geracao = l.ts
-  WHERE s.probabilidade IS NOT NULL AND NOT isnan(s.probabilidade)
+  WHERE s.probabilidade IS NOT NULL AND NOT (CAST(s.probabilidade AS VARCHAR) IN ('nan', '-nan'))
 ), c AS (
   SELECT run_date, CAST(least(floor(p * 10), 9) AS INTEGER) AS bin, count(*) AS n FROM pub GROUP BY ALL
 ), t AS (

@@ -20,6 +20,8 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v, places):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
