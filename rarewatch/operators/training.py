@@ -169,7 +169,7 @@ def candidate_trials(features: Sequence[str], label: str) -> list[Trial]:
 
     for reg in (0.0001, 0.001, 0.01):
         add("logistic_regression", f"regParam={reg}",
-            weighted_logistic(features, label, reg=reg, standardize=True, max_iter=200, tol=1e-8))
+            weighted_logistic(features, label, reg=reg, standardize=True, max_iter=100, tol=1e-6))
     add("naive_bayes", "gaussian", naive_bayes(features, label))
     for depth in (4, 8):
         dt = DecisionTreeClassifier(labelCol=label, featuresCol="features", maxDepth=depth,

@@ -155,3 +155,51 @@ def build_training_table(spark: SparkSession, data_dir: str, table: str = "card_
     reduced = drop_features(card_txn(spark, data_dir), WEAK_FEATURES)
     overwrite_table(reduced, table, path=fresh_location(spark, table))
     return spark.read.table(table)
+
+
+def _long(df: DataFrame, section: str, feature, label, items: dict) -> DataFrame:
+    """Reshape a profile table into ``(section, feature, Class, item, value)`` rows."""
+    feature_col = F.col(feature) if isinstance(feature, str) else feature
+    label_col = F.col(label) if isinstance(label, str) else label
+    return df.select(
+        F.lit(section).alias("section"), feature_col.cast("string").alias("feature"),
+        label_col.cast("int").alias(LABEL),
+        F.explode(F.array(*[F.struct(F.lit(k).alias("item"), v.cast("double").alias("value"))
+                            for k, v in items.items()])).alias("kv")
+    ).select("section", "feature", LABEL, "kv.item", "kv.value")
+
+
+def explore_card_txn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One long profile of the transactions, section by section.
+
+    Sections: column statistics, missing values, class balance, per-class time
+    histogram, amount box per class, correlation with the label, two-class KS
+    distance, and per-class kernel densities (the binned, scalable form). Each
+    row is ``(section, feature, Class, item, value)``; every section is its own
+    distributed aggregation over the pruned columns it needs.
+    """
+    none = F.lit(None)
+    parts = [
+        _long(describe_card_features(spark, data_dir), "describe", "feature", none,
+              {k: F.col(k) for k in ("n", "mean", "stddev", "min", "max")}),
+        _long(missing_counts_card_txn(spark, data_dir), "missing", "feature", none,
+              {"n_missing": F.col("n_missing")}),
+        _long(class_balance(spark, data_dir), "class_balance", none, LABEL,
+              {"n": F.col("n"), "pct": F.col("pct")}),
+        _long(class_time_density_histogram(spark, data_dir), "time_histogram", F.lit("Time"), LABEL,
+              {"bin": F.col("bin"), "bin_lo": F.col("bin_lo"), "bin_hi": F.col("bin_hi"),
+               "n": F.col("n"), "density": F.col("density")}),
+        _long(amount_box_summary_approx(spark, data_dir), "amount_box", F.lit("Amount"), LABEL,
+              {k: F.col(k) for k in ("n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
+                                     "n_outliers")}),
+        _long(label_correlation(spark, data_dir), "label_correlation", "feature", none,
+              {"r": F.col("r")}),
+        _long(class_separation_ks_approx(spark, data_dir), "class_separation", "feature", none,
+              {"ks": F.col("ks"), "keep": F.col("keep").cast("double")}),
+        _long(feature_class_densities_binned(spark, data_dir), "density", "feature", LABEL,
+              {"grid_index": F.col("grid_index"), "x": F.col("x"), "density": F.col("density")}),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -125,3 +125,18 @@ def test_smote_balances_training_rows(spark, sf01):
     out = card_models.smote_oversample(spark, sf01)
     counts = {r["Class"]: r["count"] for r in out.groupBy("Class").count().collect()}
     assert counts[0] == counts[1]
+
+
+def test_search_returns_a_ranked_leaderboard(spark, sf01):
+    board = card_models.search_fraud_classifier(spark, sf01, timeout_minutes=0.0).collect()
+    # A zero budget still fits and ranks one trial.
+    assert len(board) == 1 and board[0]["rank"] == 1 and board[0]["model_path"]
+    from rarewatch.operators.scoring import load_model
+    assert load_model(board[0]["model_path"]) is not None
+
+
+def test_explore_has_every_section(spark, sf01):
+    from rarewatch.plans import card_profile
+    got = {r["section"] for r in card_profile.explore_card_txn(spark, sf01).select("section").distinct().collect()}
+    assert got == {"describe", "missing", "class_balance", "time_histogram", "amount_box",
+                   "label_correlation", "class_separation", "density"}
