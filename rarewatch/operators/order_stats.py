@@ -266,7 +266,7 @@ def class_separation(df: DataFrame, cols: Sequence[str], label: str,
 
 def class_separation_approx(df: DataFrame, cols: Sequence[str], label: str,
                             min_ks: float = 0.15, steps: int = 200,
-                            accuracy: int = 20_000) -> DataFrame:
+                            accuracy: int = 2_000) -> DataFrame:
     """Approximate :func:`class_separation`, within about ``1 / steps`` of exact.
 
     Each class's sketched quantiles at steps of ``1 / steps`` give the cut
@@ -281,20 +281,20 @@ def class_separation_approx(df: DataFrame, cols: Sequence[str], label: str,
     cols = list(cols)
     probs = [i / steps for i in range(steps + 1)]
     rows = df.where(F.col(label).isin(0, 1))
-    sketches = rows.groupBy(F.col(label).cast("int").alias("cls")).agg(*[
-        F.percentile_approx(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
-                            probs, accuracy).alias(f"q{i}")
-        for i, c in enumerate(cols)])
-    found = collect_small(sketches, 16)
-    splits_array = []
-    for i in range(len(cols)):
-        edges = set()
-        for row in found:
-            for e in row[f"q{i}"] or []:
-                if e is not None and np.isfinite(e):
-                    edges.add(float(e))
-                    edges.add(float(np.nextafter(e, np.inf)))
-        splits_array.append([-np.inf] + sorted(edges) + [np.inf])
+    cells = rows.select(F.col(label).cast("int").alias("cls"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("fi"),
+                 F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("v"))
+        for i, c in enumerate(cols)])).alias("cell")).select("cls", "cell.fi", "cell.v")
+    # One mergeable sketch per feature and class; the result has at most
+    # features x classes rows of steps + 1 cut points each.
+    sketches = cells.groupBy("cls", "fi").agg(F.percentile_approx("v", probs, accuracy).alias("q"))
+    edges_by_feature: dict[int, set] = {i: set() for i in range(len(cols))}
+    for row in collect_small(sketches, 16 * len(cols)):
+        for e in row["q"] or []:
+            if e is not None and np.isfinite(e):
+                edges_by_feature[row["fi"]].add(float(e))
+                edges_by_feature[row["fi"]].add(float(np.nextafter(e, np.inf)))
+    splits_array = [[-np.inf] + sorted(edges_by_feature[i]) + [np.inf] for i in range(len(cols))]
     bucket_cols = [f"b{i}" for i in range(len(cols))]
     prepared = rows.select(F.col(label).cast("int").alias("cls"), *[
         F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"x{i}")

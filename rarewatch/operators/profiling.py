@@ -42,19 +42,22 @@ def describe_columns(df: DataFrame, cols: Sequence[str],
     """Count, mean, sample standard deviation, minimum and maximum per column.
 
     NULL and NaN are skipped. ``exprs`` maps extra output names to derived
-    column expressions (for example an hour bucket). One scan, one shuffle of
-    a single partial row per task. Returns ``(feature, n, mean, stddev, min, max)``.
+    column expressions (for example an hour bucket). The columns are unpivoted
+    inside the scan stage (each row yields one ``(column index, value)`` pair
+    per column) and aggregated by column index: five small aggregates that
+    stay in generated code, combined map-side so only one partial row per
+    column and task is shuffled. Returns ``(feature, n, mean, stddev, min, max)``.
     """
     items = [(name, _value(df, name)) for name in cols]
     items += [(name, expr.cast("double")) for name, expr in (exprs or {}).items()]
-    stats = [F.struct(F.lit(name).alias("feature"),
-                      F.count(v).alias("n"),
-                      F.avg(v).alias("mean"),
-                      F.stddev_samp(v).alias("stddev"),
-                      F.min(v).alias("min"),
-                      F.max(v).alias("max"))
-             for name, v in items]
-    return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    names = F.array(*[F.lit(name) for name, _ in items])
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), v.alias("v")) for i, (_, v) in enumerate(items)])).alias("c"))
+    stats = cells.groupBy(F.col("c.i").alias("i")).agg(
+        F.count("c.v").alias("n"), F.avg("c.v").alias("mean"), F.stddev_samp("c.v").alias("stddev"),
+        F.min("c.v").alias("min"), F.max("c.v").alias("max"))
+    return stats.select(F.element_at(names, F.col("i") + 1).alias("feature"),
+                        "n", "mean", "stddev", "min", "max")
 
 
 def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
