@@ -30,6 +30,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from rarewatch.functions.columns import usable
 from rarewatch.operators.small import bounded, collect_small
+from rarewatch.session import reliable_checkpoint
 
 _PID = "_part"
 
@@ -68,8 +69,8 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (counts.repartitionByRange(n, *group_cols, value_col)
                .sortWithinPartitions(*group_cols, value_col)
-               .withColumn(_PID, F.spark_partition_id())
-               .checkpoint(eager=True))
+               .withColumn(_PID, F.spark_partition_id()))
+    ordered = reliable_checkpoint(ordered)
     schema = StructType(ordered.schema.fields
                         + [StructField(f"cum_{c}", LongType()) for c in count_cols])
     local = ordered.mapInPandas(_local_running(group_cols, value_col, count_cols), schema)

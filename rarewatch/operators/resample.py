@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarewatch.operators.order_stats import running_totals
+from rarewatch.session import reliable_checkpoint
 
 _TWO_53 = float(2 ** 53)
 
@@ -114,7 +115,7 @@ def oversample_minority(df: DataFrame, cols: Sequence[str], label: str, key: str
         return originals
     minority_rows = df.where(F.col(label) == minority).select(
         key, F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
-    minority_rows = minority_rows.checkpoint(eager=True)
+    minority_rows = reliable_checkpoint(minority_rows)
     nbs = nearest_neighbours(minority_rows, key, k)
     n_nb = nbs.groupBy(key).agg(F.max("nb_rank").alias("n_nb"))
     base, extra = divmod(need, n_min)

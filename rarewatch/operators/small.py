@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarewatch.session import reliable_checkpoint
+
 DEFAULT_MAX_ROWS = 100_000
 
 
@@ -21,7 +23,7 @@ def bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> tuple[DataFrame,
     if len(rows) <= max_rows:
         small = df.sparkSession.createDataFrame(rows, df.schema)
         return F.broadcast(small), True
-    return df.checkpoint(eager=True), False
+    return reliable_checkpoint(df), False
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

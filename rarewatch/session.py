@@ -52,5 +52,20 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the shared root as the RDD checkpoint folder as well."""
-    spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
+    """Make ``DataFrame.checkpoint`` write below the shared root.
+
+    The context picks ``spark.checkpoint.dir`` up at start; when the setting
+    arrived later (on the session only), it is registered here.
+    """
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor
+    that wrote them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
