@@ -107,11 +107,26 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def label_correlation(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """Pearson correlation of each column with ``label``: ``(feature, r)``.
 
-    A NULL on either side drops the row from that pair only; it is never read
-    as zero.
+    A NULL (or NaN) on either side drops the row from that pair only; it is
+    never read as zero. One pass: the columns are unpivoted inside the scan
+    stage into ``(column, x, y)`` and each column's covariance and variances
+    come from Spark's streaming central-moment aggregates, which are
+    numerically stable and merge across tasks map-side. ``r`` is NULL for
+    fewer than two rows or a constant side.
     """
     cols = list(cols)
-    sums, names = pairwise_sums(df, cols + [label])
-    target = len(cols)
-    return (sums.where((F.col("b") == target) & (F.col("a") < target))
-            .select(_names(names, "a").alias("feature"), _r_from_sums().alias("r")))
+    y = nan_to_null(F.col(label).cast("double"))
+    cells = df.select(y.alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), nan_to_null(F.col(c).cast("double")).alias("x"))
+        for i, c in enumerate(cols)])).alias("c"))
+    pairs = cells.select("c.i", "c.x", "y").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = pairs.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cxy"),
+                                   F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    r = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(
+                   F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy"))))))
+    names = F.array(*[F.lit(c) for c in cols])
+    found = stats.select(F.col("i"), r.alias("r"))
+    every = df.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("i"))
+    return (every.join(F.broadcast(found), on="i", how="left")
+            .select(F.element_at(names, F.col("i") + 1).alias("feature"), "r"))
