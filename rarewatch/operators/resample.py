@@ -39,53 +39,51 @@ def _unit_hash(*cols) -> F.Column:
     return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
 
-def nearest_neighbours(points: DataFrame, key: str, k: int, rows_per_bucket: int = 32) -> DataFrame:
-    """Exact k nearest neighbours among ``points(key, v array<double>)``.
-
-    Returns ``(key, nb_key, dist, nb_rank)`` with ``nb_rank`` 1..k (fewer when
-    there are fewer other points). Distances are Euclidean; ties go to the
-    smaller neighbour key.
-    """
-    dims = points.select(F.size("v")).first()
+def _band_neighbours(probes: DataFrame, targets: DataFrame, key: str, k: int,
+                     rows_per_bucket: int) -> DataFrame:
+    """Exact k nearest ``targets`` of each ``probes`` row, by band joins on a projection."""
+    dims = targets.select(F.size("v")).first()
     if dims is None:
-        return points.select(F.col(key), F.col(key).alias("nb_key"),
-                             F.lit(0.0).alias("dist"), F.lit(0).alias("nb_rank")).limit(0)
+        return None
     d = dims[0]
-    stats = points.agg(*[F.stddev_pop(F.element_at("v", i + 1)).alias(f"s{i}") for i in range(d)],
-                       F.count(F.lit(1)).alias("n")).first()
+    stats = targets.agg(*[F.stddev_pop(F.element_at("v", i + 1)).alias(f"s{i}") for i in range(d)],
+                        F.count(F.lit(1)).alias("n")).first()
     spread = [float(stats[f"s{i}"] or 0.0) for i in range(d)]
     norm = math.sqrt(sum(s * s for s in spread)) or 1.0
     w = [s / norm for s in spread] if any(spread) else [1.0 / math.sqrt(d)] * d
     proj = F.aggregate(F.zip_with(F.col("v"), F.array(*[F.lit(x) for x in w]), lambda a, b: a * b),
                        F.lit(0.0), lambda acc, z: acc + z)
-    pts = points.withColumn("t", proj)
-    bounds = pts.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    n = stats["n"]
-    width = (bounds["hi"] - bounds["lo"]) / max(1.0, n / rows_per_bucket) or 1.0
+    tg = targets.withColumn("t", proj)
+    pr = probes.withColumn("t", proj)
+    bounds = tg.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
-    bucket = F.floor((F.col("t") - F.lit(lo)) / F.lit(width)).cast("long")
-    pts = pts.withColumn("bucket", bucket)
+    width = (hi - lo) / max(1.0, stats["n"] / rows_per_bucket) or 1.0
     last_bucket = int(math.floor((hi - lo) / width))
 
+    def bucket_of(t):
+        return F.least(F.lit(last_bucket), F.greatest(
+            F.lit(0), F.floor((t - F.lit(lo)) / F.lit(width)).cast("long")))
+
     def dist(a, b):
         return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
                                   F.lit(0.0), lambda acc, z: acc + z))
 
-    other = pts.select(F.col(key).alias("nb_key"), F.col("v").alias("nb_v"),
-                       F.col("t").alias("nb_t"), F.col("bucket").alias("nb_bucket"))
-    near = pts.select(key, "v", "t", F.explode(F.sequence(F.col("bucket") - 1,
-                                                         F.col("bucket") + 1)).alias("nb_bucket"))
+    other = tg.select(F.col(key).alias("nb_key"), F.col("v").alias("nb_v"),
+                      F.col("t").alias("nb_t"), bucket_of(F.col("t")).alias("nb_bucket"))
+    order = Window.partitionBy(key).orderBy("dist", "nb_key")
+    # Pass 1: own and adjacent buckets bound each row's k-th distance from above.
+    near = pr.select(key, "v", "t", F.explode(F.sequence(bucket_of(F.col("t")) - 1,
+                                                        bucket_of(F.col("t")) + 1)).alias("nb_bucket"))
     cand = (near.join(other, on="nb_bucket").where(F.col(key) != F.col("nb_key"))
             .select(key, dist(F.col("v"), F.col("nb_v")).alias("dist"), "nb_key"))
-    order = Window.partitionBy(key).orderBy("dist", "nb_key")
     kth = (cand.withColumn("r", F.row_number().over(order)).where(F.col("r") == k)
            .select(key, F.col("dist").alias("dk")))
-    banded = (pts.join(kth, on=key, how="left")
+    banded = (pr.join(kth, on=key, how="left")
               .withColumn("dk", F.coalesce(F.col("dk"), F.lit(float("inf")))))
-    reach_lo = F.when(F.col("dk") == float("inf"), F.lit(0)).otherwise(
-        F.greatest(F.lit(0), F.floor((F.col("t") - F.col("dk") - F.lit(lo)) / F.lit(width)).cast("long")))
-    reach_hi = F.when(F.col("dk") == float("inf"), F.lit(last_bucket)).otherwise(
-        F.least(F.lit(last_bucket), F.floor((F.col("t") + F.col("dk") - F.lit(lo)) / F.lit(width)).cast("long")))
+    # Pass 2: every target whose projection lies within the bound, and only those.
+    finite = F.col("dk") < F.lit(float("inf"))
+    reach_lo = F.when(finite, bucket_of(F.col("t") - F.col("dk"))).otherwise(F.lit(0))
+    reach_hi = F.when(finite, bucket_of(F.col("t") + F.col("dk"))).otherwise(F.lit(last_bucket))
     probe = banded.select(key, "v", "t", "dk",
                           F.explode(F.sequence(reach_lo.cast("long"), reach_hi.cast("long"))).alias("nb_bucket"))
     pairs = (probe.join(other, on="nb_bucket")
@@ -95,6 +93,46 @@ def nearest_neighbours(points: DataFrame, key: str, k: int, rows_per_bucket: int
     return ranked.where(F.col("nb_rank") <= k).select(key, "nb_key", "dist", F.col("nb_rank").cast("int"))
 
 
+def nearest_neighbours(points: DataFrame, key: str, k: int, rows_per_bucket: int = 32) -> DataFrame:
+    """Exact k nearest neighbours among ``points(key, v array<double>)``.
+
+    Returns ``(key, nb_key, dist, nb_rank)`` with ``nb_rank`` 1..k (fewer when
+    there are fewer other points). Distances are Euclidean; ties go to the
+    smaller neighbour key.
+
+    Rows with equal vectors form a group. A member of a group of more than
+    ``k`` rows has its ``k`` neighbours inside the group at distance 0: the
+    smallest other keys, read from the group's key ranks (a distributed prefix
+    count, so a huge group is never sorted in one task). Every other row is
+    searched by band joins, against targets reduced to the ``k`` smallest keys
+    of each group -- the only members that can ever win a tie -- so repeated
+    vectors never multiply the pairs compared.
+    """
+    if points.limit(1).count() == 0:
+        return None
+    # Adding 0.0 turns -0.0 into 0.0, so equal vectors always hash alike.
+    points = points.withColumn("v", F.transform("v", lambda x: x + F.lit(0.0)))
+    sized = points.withColumn("gid", F.xxhash64(F.col("v")))
+    ranks = running_totals(sized.select("gid", key, F.lit(1).alias("c")), ["gid"], key, ["c"])
+    ranks = ranks.select("gid", key, F.col("cum_c").alias("grank"))
+    sizes = ranks.groupBy("gid").agg(F.max("grank").alias("gsize"))
+    ranked = sized.join(ranks, on=["gid", key]).join(sizes, on="gid")
+    # Members of large groups: the k + 1 smallest keys of their group, minus themselves.
+    heads = ranked.where(F.col("grank") <= k + 1).select(
+        "gid", F.col(key).alias("nb_key"), F.col("grank").alias("head_rank"))
+    big = ranked.where(F.col("gsize") > k).select("gid", key, "grank")
+    own = (big.join(heads, on="gid").where(F.col(key) != F.col("nb_key"))
+           .select(key, "nb_key", F.lit(0.0).alias("dist"), "head_rank"))
+    own = own.withColumn("nb_rank", F.row_number().over(
+        Window.partitionBy(key).orderBy("head_rank"))).where(F.col("nb_rank") <= k)
+    own = own.select(key, "nb_key", "dist", F.col("nb_rank").cast("int"))
+    # Everyone else: band search over the groups' k smallest keys.
+    probes = ranked.where(F.col("gsize") <= k).select(key, "v")
+    targets = ranked.where(F.col("grank") <= k).select(key, "v")
+    found = _band_neighbours(probes, targets, key, k, rows_per_bucket)
+    return own if found is None else own.unionByName(found)
+
+
 def oversample_minority(df: DataFrame, cols: Sequence[str], label: str, key: str, k: int = 5,
                         minority=1, majority=0) -> DataFrame:
     """All rows plus ``majority rows - minority rows`` synthetic minority rows.
@@ -117,6 +155,8 @@ def oversample_minority(df: DataFrame, cols: Sequence[str], label: str, key: str
         key, F.array(*[F.col(c).cast("double") for c in cols]).alias("v"))
     minority_rows = reliable_checkpoint(minority_rows)
     nbs = nearest_neighbours(minority_rows, key, k)
+    if nbs is None:
+        return originals
     n_nb = nbs.groupBy(key).agg(F.max("nb_rank").alias("n_nb"))
     base, extra = divmod(need, n_min)
     ranks = running_totals(minority_rows.select(key, F.lit(1).alias("c")), [], key, ["c"])

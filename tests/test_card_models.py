@@ -140,3 +140,19 @@ def test_explore_has_every_section(spark, sf01):
     got = {r["section"] for r in card_profile.explore_card_txn(spark, sf01).select("section").distinct().collect()}
     assert got == {"describe", "missing", "class_balance", "time_histogram", "amount_box",
                    "label_correlation", "class_separation", "density"}
+
+
+def test_neighbours_with_a_hot_group_of_equal_rows(spark):
+    # Made-up points: 40 copies of one vector (a hot group) plus a few others.
+    rows = [(i, [1.0, 1.0]) for i in range(100, 140)] + [(1, [0.0, 0.0]), (2, [0.5, 0.5]),
+                                                          (3, [3.0, 3.0]), (4, [1.0, 1.2])]
+    pts = spark.createDataFrame(rows, "txn_id long, v array<double>")
+    got = {}
+    for r in nearest_neighbours(pts, "txn_id", 3).collect():
+        got.setdefault(r["txn_id"], []).append((r["nb_rank"], r["nb_key"]))
+    keys = [r[0] for r in rows]
+    v = np.array([r[1] for r in rows])
+    for i, key in enumerate(keys):
+        d = np.sqrt(((v - v[i]) ** 2).sum(axis=1))
+        want = [kk for _, kk in sorted((d[j], keys[j]) for j in range(len(keys)) if j != i)[:3]]
+        assert [nb for _, nb in sorted(got[key])] == want, key
