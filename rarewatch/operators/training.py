@@ -45,9 +45,15 @@ def model_rows(df: DataFrame, features: Sequence[str], label: str, key: str) ->
 
 
 def placed(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Deterministic placement of rows for a repeatable fit."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+    """Deterministic placement of rows for a repeatable fit.
+
+    Rows are hash-partitioned on the key and sorted within each partition.
+    Without an explicit count, adaptive execution sizes the partitions from
+    the measured data (a few for a small training set, many for a large one),
+    which keeps iterative fits from paying for thousands of near-empty tasks.
+    """
+    parts = df.repartition(partitions, key) if partitions else df.repartition(key)
+    return parts.sortWithinPartitions(key)
 
 
 def with_class_weights(df: DataFrame, label: str, out: str = WEIGHT) -> DataFrame:

@@ -40,7 +40,12 @@ def fit_bill_model(rows: DataFrame, classifier: str = "logistic") -> PipelineMod
     train = training.with_class_weights(
         training.placed(train.withColumn(BILL_LABEL, F.col(BILL_LABEL).cast("double")), "id_cartao"),
         BILL_LABEL)
-    return training.bill_model(BILL_NUMERIC, BILL_CATEGORIES, BILL_LABEL, classifier).fit(train)
+    # The pipeline's stages each pass over the rows; keep them for the fit only.
+    train = train.persist()
+    try:
+        return training.bill_model(BILL_NUMERIC, BILL_CATEGORIES, BILL_LABEL, classifier).fit(train)
+    finally:
+        train.unpersist()
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> str:

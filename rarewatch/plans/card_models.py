@@ -65,7 +65,7 @@ def score_card_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _split(spark, data_dir, ALL_FEATURES)
     train = training.with_class_weights(training.placed(_role(rows, training.ROLE_TRAIN), KEY), LABEL)
     model = training.weighted_logistic(ALL_FEATURES, LABEL, reg=0.001, standardize=True,
-                                       max_iter=500, tol=1e-10).fit(train)
+                                       max_iter=200, tol=1e-6).fit(train)
     scored = training.positive_probability(model.transform(_role(rows, training.ROLE_TEST)))
     return scored.select(KEY, LABEL, "probability",
                          (F.col("probability") >= F.lit(DEFAULT_THRESHOLD)).cast("int").alias("prediction"))
