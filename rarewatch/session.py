@@ -23,6 +23,10 @@ def build_session(master: str = "local[*]", app_name: str = "rarewatch",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Scan splits and post-shuffle partitions of about 128 MB each fit
+               # comfortably in an executor core's memory share.
+               .config("spark.sql.files.maxPartitionBytes", "128m")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions is not None:
@@ -32,6 +36,17 @@ def build_session(master: str = "local[*]", app_name: str = "rarewatch",
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 ** 2,
+                           minimum: int = 8) -> int:
+    """A starting shuffle partition count for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions at run time, so erring high
+    is cheap while erring low makes tasks spill; one partition per 128 MB of
+    input is the starting point (100 TB gives about 800,000).
+    """
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
