@@ -98,7 +98,7 @@ def ranking_metrics(df: DataFrame, by: Sequence[str], label: str = "_label",
     per_score = df.groupBy(*by, (-s).alias("_neg_score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     cum = running_totals(per_score, by, "_neg_score", ["pos", "neg"])
-    totals = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = per_score.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     totals, _ = bounded(totals)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")

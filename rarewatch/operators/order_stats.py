@@ -97,39 +97,37 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
     The p-quantile sits at 0-based position ``(n - 1) * p`` of the sorted
     values, interpolating between the two neighbouring order statistics.
-    NULL and NaN values are skipped.
+    NULL and NaN values are skipped. Both neighbours of every quantile are
+    fetched in one broadcast join against the ranked value counts.
     """
     group_cols = list(group_cols)
     values = df.where(usable(value_col)).select(*group_cols, F.col(value_col).cast("double").alias("v"))
     counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
     ranked = running_totals(counts, group_cols, "v", ["c"])
-    sizes = ranked.groupBy(*group_cols).agg(F.max("cum_c").alias("n"))
-    sizes, _ = bounded(sizes)
-    targets = sizes.select(
-        *group_cols, "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
-                            for i, p in enumerate(probs)])).alias("t"))
-    targets = targets.select(*group_cols, "n", "t.qi", "t.p",
-                             ((F.col("n") - 1) * F.col("p")).alias("pos"))
-    targets = targets.select(*group_cols, "n", "qi", "pos",
-                             F.floor("pos").cast("long").alias("k_lo"),
-                             F.least(F.ceil("pos").cast("long"), F.col("n") - 1).alias("k_hi"))
+    sizes = counts.groupBy(*group_cols).agg(F.sum("c").alias("n"))
+    want = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
+                               for i, p in enumerate(probs)])).alias("t")
+    targets = sizes.select(*group_cols, "n", want).select(
+        *group_cols, "n", "t.qi", ((F.col("n") - 1) * F.col("t.p")).alias("pos"))
+    ends = F.explode(F.array(
+        F.struct(F.lit("lo").alias("end"), F.floor("pos").cast("long").alias("k")),
+        F.struct(F.lit("hi").alias("end"),
+                 F.least(F.ceil("pos").cast("long"), F.col("n") - 1).alias("k")))).alias("e")
+    targets = targets.select(*group_cols, "n", "qi", "pos", ends).select(
+        *group_cols, "n", "qi", "pos", "e.end", "e.k")
+    # One row per group, quantile and end: bounded by groups x 2 x len(probs).
     targets, _ = bounded(targets)
     # A value covers 0-based ranks [cum_c - c, cum_c - 1].
-    start = F.col("cum_c") - F.col("c")
-    lo = ranked.alias("r").join(
-        targets.alias("t"),
-        on=[F.col(f"r.{g}").eqNullSafe(F.col(f"t.{g}")) for g in group_cols]
-        + [(start <= F.col("t.k_lo")) & (F.col("t.k_lo") < F.col("cum_c"))])
-    lo = lo.select(*[F.col(f"t.{g}").alias(g) for g in group_cols], "t.qi", "t.pos", "t.n",
-                   F.col("r.v").alias("v_lo"))
-    hi = ranked.alias("r").join(
+    start = F.col("r.cum_c") - F.col("r.c")
+    hits = ranked.alias("r").join(
         targets.alias("t"),
         on=[F.col(f"r.{g}").eqNullSafe(F.col(f"t.{g}")) for g in group_cols]
-        + [(start <= F.col("t.k_hi")) & (F.col("t.k_hi") < F.col("cum_c"))])
-    hi = hi.select(*[F.col(f"t.{g}").alias(g) for g in group_cols], F.col("t.qi").alias("qi"),
-                   F.col("r.v").alias("v_hi"))
-    both = lo.join(hi, on=[*group_cols, "qi"])
+        + [(start <= F.col("t.k")) & (F.col("t.k") < F.col("r.cum_c"))])
+    hits = hits.select(*[F.col(f"t.{g}").alias(g) for g in group_cols], "t.n", "t.qi", "t.pos",
+                       "t.end", F.col("r.v").alias("v"))
+    both = hits.groupBy(*group_cols, "n", "qi", "pos").agg(
+        F.max(F.when(F.col("end") == "lo", F.col("v"))).alias("v_lo"),
+        F.max(F.when(F.col("end") == "hi", F.col("v"))).alias("v_hi"))
     frac = F.col("pos") - F.floor("pos")
     q = both.select(*group_cols, "n", "qi",
                     (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
@@ -254,7 +252,7 @@ def class_separation(df: DataFrame, cols: Sequence[str], label: str,
     counts = cells.groupBy("fi", "v").agg(F.count_if(F.col("cls") == 0).alias("c0"),
                                           F.count_if(F.col("cls") == 1).alias("c1"))
     ranked = running_totals(counts, ["fi"], "v", ["c0", "c1"])
-    sizes = ranked.groupBy("fi").agg(F.sum("c0").alias("n0"), F.sum("c1").alias("n1"))
+    sizes = counts.groupBy("fi").agg(F.sum("c0").alias("n0"), F.sum("c1").alias("n1"))
     sizes, _ = bounded(sizes)
     gaps = ranked.join(sizes, on="fi").select(
         "fi", F.abs(F.try_divide(F.col("cum_c0").cast("double"), F.col("n0"))
