@@ -8,7 +8,6 @@ large side is only scanned and partially aggregated, never shuffled whole.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 from rarewatch.session import shuffle_partitions_for
