@@ -170,3 +170,17 @@ def attach_keys(scores: DataFrame, rows: DataFrame, on: Sequence[str],
 def digits_key(c):
     """Key normaliser: digits only."""
     return digits_only(c)
+
+
+def score_drift_by_day(df: DataFrame, score: str = "probabilidade", by: str = "model_version",
+                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per published day and model: rows, mean score, flagged and unscored shares."""
+    pub = published_rows(df)
+    s = nan_to_null(score)
+    agg = pub.groupBy("run_date", by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(s).alias("mean_score"),
+        F.count_if(s >= F.lit(threshold)).alias("n_flagged"),
+        F.count_if(s.isNull()).alias("n_missing"))
+    return agg.select("run_date", by, "n", "mean_score",
+                      ratio(F.col("n_flagged"), F.col("n")).alias("flagged_share"),
+                      ratio(F.col("n_missing"), F.col("n")).alias("missing_share"))

@@ -8,7 +8,7 @@ columns correlate, and which features fail to separate the classes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import hour_bucket_expr
@@ -203,3 +203,20 @@ def explore_card_txn(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def merchant_fraud_rank(spark: SparkSession, data_dir: str, min_rows: int = 30,
+                        top: int = 100) -> DataFrame:
+    """The merchants with the highest fraud share among those with enough rows.
+
+    Merchants with at least ``min_rows`` transactions are ranked by fraud
+    percentage, then by rows, then by id; the first ``top`` are returned with
+    their rank. The per-merchant counts are combined map-side (the hot merchant
+    costs one partial row per task) and the ranking is Spark's distributed
+    top-k: each task keeps its own best ``top`` rows, so the merchant list is
+    never sorted in one place.
+    """
+    per_merchant = profiling.group_fraud_share(card_txn(spark, data_dir), "merchant_id", LABEL)
+    order = [F.col("fraud_pct").desc(), F.col("n").desc(), F.col("merchant_id").asc()]
+    best = per_merchant.where(F.col("n") >= min_rows).orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -147,3 +147,8 @@ def attach_bill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.attach_keys(
         runs, bills, on=["id_cartao", "ano_mes_ref", "data_util_vencimento_fatura", "cpf_cnpj"],
         features=BILL_FEATURES, normalise={"cpf_cnpj": scores.digits_key})
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published day and model version: rows, mean score, flagged and unscored shares."""
+    return scores.score_drift_by_day(score_runs(spark, data_dir), SCORE, "model_version")

@@ -18,6 +18,7 @@ ORACLE_CHECKED = [
     "class_time_histogram", "class_time_density_histogram", "class_time_density_curve",
     "feature_class_densities", "amount_box_summary", "amount_outliers",
     "feature_correlation_matrix", "label_correlation", "class_separation_ks",
+    "merchant_fraud_rank",
 ]
 
 

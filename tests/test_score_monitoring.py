@@ -16,7 +16,7 @@ ORACLE_CHECKED = [
     "score_bands", "flag_scores", "score_frequency", "score_report", "daily_score_report",
     "daily_flag_summary", "rerun_audit", "score_histogram_by_day", "publish_daily_scores",
     "recall_at_threshold", "classification_metrics", "model_version_leaderboard",
-    "ranking_metrics", "attach_bill_features",
+    "ranking_metrics", "attach_bill_features", "score_drift_by_day",
 ]
 
 
