@@ -36,22 +36,41 @@ _PID = "_part"
 
 
 def _local_running(group_cols: list[str], value_col: str, count_cols: list[str]):
+    """Per-partition running sums over rows sorted by (group, value).
+
+    Vectorised per Arrow batch: a grouped cumulative sum, plus the running
+    total carried from the previous batch for the one group that continues
+    across the batch boundary (groups are contiguous after the sort).
+    """
     keys = group_cols
 
+    def continues(pdf: pd.DataFrame, last_key) -> np.ndarray:
+        same = np.ones(len(pdf), dtype=bool)
+        for k, v in zip(keys, last_key):
+            col = pdf[k]
+            if pd.isna(v):
+                same &= col.isna().to_numpy()
+            else:
+                same &= (col == v).fillna(False).to_numpy(dtype=bool)
+        return same
+
     def run(batches):
-        carry: dict = {}
+        last_key, last_cum = None, {c: 0 for c in count_cols}
         for pdf in batches:
             if pdf.empty:
                 continue
             out = pdf.copy()
-            key = pd.Series(list(zip(*[pdf[k] for k in keys]))) if keys else pd.Series([()] * len(pdf))
+            carry = continues(pdf, last_key) if (keys and last_key is not None) else None
             for c in count_cols:
-                local = pdf.groupby(key.values, sort=False)[c].cumsum()
-                start = key.map(lambda k, c=c: carry.get((k, c), 0)).to_numpy()
-                out[f"cum_{c}"] = (local.to_numpy() + start).astype("int64")
-                last = out.groupby(key.values, sort=False)[f"cum_{c}"].last()
-                for k, v in last.items():
-                    carry[(k, c)] = int(v)
+                if keys:
+                    local = pdf.groupby(keys, sort=False, dropna=False)[c].cumsum().to_numpy()
+                    if carry is not None:
+                        local = local + np.where(carry, last_cum[c], 0)
+                else:
+                    local = pdf[c].cumsum().to_numpy() + last_cum[c]
+                out[f"cum_{c}"] = local.astype("int64")
+            last_key = tuple(pdf[k].iloc[-1] for k in keys)
+            last_cum = {c: int(out[f"cum_{c}"].iloc[-1]) for c in count_cols}
             yield out
 
     return run
@@ -83,10 +102,14 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], value_col: str,
         for c in count_cols])
     # One row per task and group: bounded by partitions times groups.
     offsets, _ = bounded(offsets)
-    joined = local.join(offsets, on=[_PID, *group_cols], how="left")
+    # Group keys may be NULL (a class of its own), so they match null-safely.
+    cond = [F.col(f"l.{_PID}") == F.col(f"o.{_PID}")] + [
+        F.col(f"l.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
+    joined = local.alias("l").join(offsets.alias("o"), on=cond, how="left")
     return joined.select(
-        *[c for c in counts.columns],
-        *[(F.col(f"cum_{c}") + F.col(f"off_{c}")).alias(f"cum_{c}") for c in count_cols])
+        *[F.col(f"l.{c}").alias(c) for c in counts.columns],
+        *[(F.col(f"l.cum_{c}") + F.coalesce(F.col(f"o.off_{c}"), F.lit(0))).alias(f"cum_{c}")
+          for c in count_cols])
 
 
 # ---------------------------------------------------------------- quantiles

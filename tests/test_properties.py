@@ -53,3 +53,17 @@ def test_histogram_counts_sum_to_class_rows(spark, rows):
         assert sum(r["n"] for r in mine) == sum(1 for gg, _ in rows if gg == g)
         area = sum(r["density"] * (r["bin_hi"] - r["bin_lo"]) for r in mine)
         assert area == pytest.approx(1.0)
+
+
+def test_running_totals_across_small_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        rows = [(g, float(v)) for g in (0, 1) for v in range(10)] + [(None, 1.0), (None, 2.0)]
+        df = spark.createDataFrame(rows, "g int, v double")
+        counts = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+        got = {(r["g"], r["v"]): r["cum_c"] for r in
+               order_stats.running_totals(counts, ["g"], "v", ["c"], num_partitions=2).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got[(0, 9.0)] == 10 and got[(1, 0.0)] == 1 and got[(1, 9.0)] == 10
+    assert got[(None, 1.0)] == 1 and got[(None, 2.0)] == 2
