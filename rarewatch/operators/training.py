@@ -18,7 +18,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,7 +119,7 @@ def bill_model(numeric: Sequence[str], categories: Sequence[str], label: str,
 
     Categories are indexed as stored text (unseen and NULL share one code) and
     one-hot encoded; NULL numbers are replaced by the training median plus a
-    missing indicator; numbers are standardised for the linear model.
+    missing indicator.
     """
     from pyspark.ml.feature import OneHotEncoder, SQLTransformer
 
@@ -142,10 +142,12 @@ def bill_model(numeric: Sequence[str], categories: Sequence[str], label: str,
         clf = GBTClassifier(labelCol=label, featuresCol="raw_features", maxIter=40, maxDepth=3,
                             seed=42, weightCol=WEIGHT)
         return Pipeline(stages=[prepare, imputer, indexer, encoder, raw, clf])
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False)
-    clf = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.01,
-                             elasticNetParam=0.0, weightCol=WEIGHT, maxIter=200)
-    return Pipeline(stages=[prepare, imputer, indexer, encoder, raw, scaler, clf])
+    # Logistic regression standardises its features internally (and reports
+    # coefficients on the original scale), so no separate scaling pass is needed.
+    clf = LogisticRegression(labelCol=label, featuresCol="raw_features", regParam=0.01,
+                             elasticNetParam=0.0, weightCol=WEIGHT, maxIter=200,
+                             standardization=True)
+    return Pipeline(stages=[prepare, imputer, indexer, encoder, raw, clf])
 
 
 def require_columns(df: DataFrame, cols: Sequence[str]) -> None:

@@ -68,3 +68,12 @@ def test_publish_skips_empty_input(spark, scratch_dir):
     empty = spark.createDataFrame([], "k int, v double")
     assert publish_daily(empty, table, dt.date(2026, 12, 1), path=f"{scratch_dir}/e") == 0
     assert not spark.catalog.tableExists(table)
+
+
+def test_bill_model_ranks_frauds_first(spark, data_root):
+    rows = bill_scoring.fit_bill_scoring_model(spark, f"{data_root}/sf0.1").collect()
+    pos = [r["probability"] for r in rows if r["fraude"] == 1]
+    neg = [r["probability"] for r in rows if r["fraude"] == 0]
+    assert pos and neg
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    assert wins / (len(pos) * len(neg)) >= 0.70

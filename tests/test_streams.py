@@ -95,3 +95,25 @@ def test_stream_scores_equal_batch_scores(spark, sf01, scratch_dir):
         assert abs(want[(r["txn_id"], r["arrival_ts"])] - r["probability"]) < 1e-12
         assert r["flag"] == (1 if r["probability"] >= 0.9 else 0)
     assert sum(1 for r in rows if r["probability"] is not None) == len(want)
+
+
+def test_score_stream_restarts_without_loss_or_repeats(spark, sf01, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    files = land_feed(sf01, landing)
+    schema = spark.read.parquet(os.path.join(sf01, "txn_feed.parquet")).schema
+    model = scoring.load_model(streams.train_feed_model(spark, sf01))
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    half = len(files) // 2
+    write(files[:half])
+    feed.run_to_end(feed.score_feed(feed.read_feed(spark, landing, schema, 1), model,
+                                    streams.SCORE_FEATURES, out, ckpt))
+    first = spark.read.parquet(out).count()
+    write(files[half:])
+    feed.run_to_end(feed.score_feed(feed.read_feed(spark, landing, schema, 1), model,
+                                    streams.SCORE_FEATURES, out, ckpt))
+    got = spark.read.parquet(out)
+    whole = spark.read.parquet(os.path.join(sf01, "txn_feed.parquet"))
+    assert 0 < first < got.count() == whole.count()
+    assert (got.select("txn_id", "arrival_ts")
+            .exceptAll(whole.select("txn_id", "arrival_ts")).count() == 0)
