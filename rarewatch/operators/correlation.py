@@ -2,15 +2,15 @@
 
 For every pair of columns the correlation uses the rows where both values are
 present (NaN counts as missing), the way a data frame library skips pairs.
-That needs, per pair, the count and the sums of x, y, x*x, y*y and x*y over
-the pair's own rows. Written as column aggregates that is six sums for each of
-p*p pairs, far past what one generated aggregation handles, so each task
-instead folds its Arrow batches into p-by-p matrices with a few matrix
-products, and Spark adds the per-task matrices in an ordinary aggregation.
-Only p*p partial rows per task cross the shuffle.
-
-Values are shifted by the column means (one cheap first pass) before the sums
-are taken, which keeps the sums of squares well conditioned.
+That needs, per pair, the count, the two means, the two sums of squared
+deviations and the sum of co-deviations over the pair's own rows. Written as
+column aggregates that is several buffers for each of p*p pairs, far past what
+one generated aggregation handles, so each task instead folds its Arrow
+batches into p-by-p matrices with a few matrix products (values shifted by the
+task's first batch means, which keeps the sums well conditioned) and emits
+centred moments per pair. The per-task moments are merged with the pairwise
+update of Chan, Golub and LeVeque (1979) in an ordinary aggregation. One pass
+over the data; only p*p rows per task cross the shuffle.
 """
 
 from __future__ import annotations
@@ -19,69 +19,92 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from rarewatch.functions.columns import nan_to_null
 
-_SUMS = ["n", "sa", "sb", "saa", "sbb", "sab"]
+_MOMENTS = ["n", "ma", "mb", "m2a", "m2b", "cab"]
 _PARTIAL_SCHEMA = StructType(
     [StructField("a", IntegerType()), StructField("b", IntegerType())]
-    + [StructField(name, DoubleType()) for name in _SUMS])
+    + [StructField(name, DoubleType()) for name in _MOMENTS])
 
-# Variance below this share of the sum of squares about the shift is rounding
-# noise: the pair's rows hold a single value.
-_CONSTANT_TOLERANCE = 1e-12
+# A spread below this share of the second moment about zero is rounding noise:
+# the pair's rows hold a single value.
+_CONSTANT_TOLERANCE = 1e-20
 
 
-def _pair_sums(shift: np.ndarray):
-    p = len(shift)
-
+def _task_moments(p: int):
     def fold(batches):
+        shift = None
         n = np.zeros((p, p))
         s = np.zeros((p, p))
         q = np.zeros((p, p))
         cross = np.zeros((p, p))
         for batch in batches:
             x = batch.to_numpy(dtype=float, na_value=np.nan)
+            if not len(x):
+                continue
             present = ~np.isnan(x)
+            if shift is None:
+                counts = present.sum(axis=0)
+                sums = np.where(present, x, 0.0).sum(axis=0)
+                shift = np.divide(sums, counts, out=np.zeros(p), where=counts > 0)
             m = present.astype(float)
             z = np.where(present, x - shift, 0.0)
             n += m.T @ m
             s += z.T @ m
             q += (z * z).T @ m
             cross += z.T @ z
+        if shift is None:
+            return
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean_dev_a = np.where(n > 0, s / n, 0.0)
+            ma = shift[:, None] + mean_dev_a
+            mb = ma.T
+            m2a = q - s * mean_dev_a
+            m2b = m2a.T
+            cab = cross - s * mean_dev_a.T
         a, b = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        keep = (n > 0).ravel()
         yield pd.DataFrame({
-            "a": a.ravel().astype("int32"), "b": b.ravel().astype("int32"),
-            "n": n.ravel(), "sa": s.ravel(), "sb": s.T.ravel(),
-            "saa": q.ravel(), "sbb": q.T.ravel(), "sab": cross.ravel()})
+            "a": a.ravel()[keep].astype("int32"), "b": b.ravel()[keep].astype("int32"),
+            "n": n.ravel()[keep], "ma": ma.ravel()[keep], "mb": mb.ravel()[keep],
+            "m2a": np.maximum(m2a.ravel()[keep], 0.0), "m2b": np.maximum(m2b.ravel()[keep], 0.0),
+            "cab": cab.ravel()[keep]})
 
     return fold
 
 
-def pairwise_sums(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Per-pair count and shifted sums, one row per ordered pair ``(a, b)``."""
+def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Per ordered pair ``(a, b)``: count, means, squared and co-deviation sums."""
     cols = list(cols)
     x = df.select([nan_to_null(F.col(c).cast("double")).alias(f"c{i}")
                    for i, c in enumerate(cols)])
-    means = x.agg(*[F.avg(f"c{i}").alias(f"c{i}") for i in range(len(cols))]).first()
-    shift = np.array([0.0 if v is None else float(v) for v in means])
-    partial = x.mapInPandas(_pair_sums(shift), _PARTIAL_SCHEMA)
-    sums = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    return sums, cols
-
-
-def _r_from_sums() -> F.Column:
+    partial = x.mapInPandas(_task_moments(len(cols)), _PARTIAL_SCHEMA)
+    pair = Window.partitionBy("a", "b")
+    total = F.sum("n").over(pair)
+    with_means = partial.select(
+        "*", total.alias("pair_n"),
+        (F.sum(F.col("n") * F.col("ma")).over(pair) / total).alias("pair_ma"),
+        (F.sum(F.col("n") * F.col("mb")).over(pair) / total).alias("pair_mb"))
+    da, db = F.col("ma") - F.col("pair_ma"), F.col("mb") - F.col("pair_mb")
+    merged = with_means.groupBy("a", "b").agg(
+        F.first("pair_n").alias("n"), F.first("pair_ma").alias("mean_a"),
+        F.first("pair_mb").alias("mean_b"),
+        F.sum(F.col("m2a") + F.col("n") * da * da).alias("m2a"),
+        F.sum(F.col("m2b") + F.col("n") * db * db).alias("m2b"),
+        F.sum(F.col("cab") + F.col("n") * da * db).alias("cab"))
+    return merged, cols
+
+
+def _r_from_moments() -> F.Column:
     n = F.col("n")
-    cov = F.col("sab") - F.try_divide(F.col("sa") * F.col("sb"), n)
-    var_a = F.col("saa") - F.try_divide(F.col("sa") * F.col("sa"), n)
-    var_b = F.col("sbb") - F.try_divide(F.col("sb") * F.col("sb"), n)
-    degenerate = ((n < 2) | var_a.isNull() | var_b.isNull()
-                  | (var_a <= F.lit(_CONSTANT_TOLERANCE) * F.col("saa"))
-                  | (var_b <= F.lit(_CONSTANT_TOLERANCE) * F.col("sbb")))
-    r = F.try_divide(cov, F.sqrt(var_a * var_b))
+    flat_a = F.col("m2a") <= F.lit(_CONSTANT_TOLERANCE) * (n * F.col("mean_a") * F.col("mean_a") + F.col("m2a"))
+    flat_b = F.col("m2b") <= F.lit(_CONSTANT_TOLERANCE) * (n * F.col("mean_b") * F.col("mean_b") + F.col("m2b"))
+    degenerate = (n < 2) | flat_a | flat_b
+    r = F.try_divide(F.col("cab"), F.sqrt(F.col("m2a") * F.col("m2b")))
     # Rounding can push |r| a hair past 1 on perfectly collinear pairs.
     return F.when(degenerate, F.lit(None).cast("double")).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
@@ -97,11 +120,16 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     ``r`` is NULL when a pair has fewer than two complete rows or a side is
     constant on them; never an error. The matrix is symmetric by construction.
+    Pairs without any complete row are listed with NULL ``r``.
     """
-    sums, cols = pairwise_sums(df, cols)
-    return sums.select(_names(cols, "a").alias("feature_a"),
-                       _names(cols, "b").alias("feature_b"),
-                       _r_from_sums().alias("r"))
+    merged, cols = pairwise_moments(df, cols)
+    spark = df.sparkSession
+    p = len(cols)
+    grid = spark.range(p * p).select((F.col("id") / p).cast("int").alias("a"),
+                                     (F.col("id") % p).cast("int").alias("b"))
+    out = grid.join(F.broadcast(merged.select("a", "b", _r_from_moments().alias("r"))),
+                    on=["a", "b"], how="left")
+    return out.select(_names(cols, "a").alias("feature_a"), _names(cols, "b").alias("feature_b"), "r")
 
 
 def label_correlation(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:

@@ -67,3 +67,14 @@ def test_running_totals_across_small_arrow_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got[(0, 9.0)] == 10 and got[(1, 0.0)] == 1 and got[(1, 9.0)] == 10
     assert got[(None, 1.0)] == 1 and got[(None, 2.0)] == 2
+
+
+def test_correlation_does_not_depend_on_partitioning(spark, sf01):
+    from rarewatch.operators import correlation
+    df = spark.read.parquet(f"{sf01}/card_txn.parquet").select("Time", "V1", "V2", "Amount", "Class")
+    cols = ["Time", "V1", "V2", "Amount", "Class"]
+    one = {(r[0], r[1]): r[2] for r in correlation.correlation_matrix(df.coalesce(1), cols).collect()}
+    many = {(r[0], r[1]): r[2] for r in correlation.correlation_matrix(df.repartition(7), cols).collect()}
+    assert one.keys() == many.keys()
+    for k in one:
+        assert many[k] == pytest.approx(one[k], rel=1e-9, abs=1e-12)
