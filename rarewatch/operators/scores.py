@@ -37,8 +37,12 @@ def flag_scores(df: DataFrame, score: str, threshold: float = DEFAULT_THRESHOLD,
 
 def stamp_run(df: DataFrame, run_ts: dt.datetime, ts_col: str = "data_geracao",
               date_col: str | None = "run_date") -> DataFrame:
-    """Put one generation time (and its date) on every row of a run."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    """Put one generation time (and its date) on every row of a run.
+
+    The time is taken as wall-clock time without a zone, independent of the
+    machine's and the session's time zone.
+    """
+    ts = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
     cols = {ts_col: ts}
     if date_col:
         cols[date_col] = F.to_date(ts)

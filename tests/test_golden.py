@@ -128,3 +128,14 @@ def test_empty_input(spark):
     assert profiling.class_balance(empty, "Class").count() == 0
     assert distributions.class_histogram(empty, "x", "Class").count() == 0
     assert order_stats.box_summary(empty, "x", "Class").count() == 0
+
+
+def test_stamp_run_keeps_wall_clock_time(spark):
+    import datetime as dt
+    run_ts = dt.datetime(2026, 12, 1, 0, 0, 0)
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = scores.stamp_run(spark.createDataFrame([(1,)], "k int"), run_ts).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["data_geracao"] == run_ts and row["run_date"] == run_ts.date()
