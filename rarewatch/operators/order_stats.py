@@ -287,19 +287,21 @@ def class_separation(df: DataFrame, cols: Sequence[str], label: str,
 
 
 def class_separation_approx(df: DataFrame, cols: Sequence[str], label: str,
-                            min_ks: float = 0.15, steps: int = 200,
-                            accuracy: int = 2_000) -> DataFrame:
-    """Approximate :func:`class_separation`, within about ``1 / steps`` of exact.
-
-    Each class's sketched quantiles at steps of ``1 / steps`` give the cut
-    points; every cut point is also isolated in a bucket of its own, so ties are
-    counted exactly. Within any other bucket each class holds at most about
-    ``1 / steps + 2 / accuracy`` of its values, which bounds how far the gap can
-    move between the evaluated points. Values are bucketed with a binary search
-    against the cut points, and only bucket counts are shuffled.
+                            min_ks: float = 0.15, steps: int = 1000,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Approximate :func:`class_separation` from quantile sketches alone.
+
+    One aggregation builds a mergeable sketch per feature and class and reads
+    its quantiles ``q_j`` at ranks ``j / steps``. Each sketched value has a rank
+    within ``n / accuracy`` of the requested one, so for any ``x`` with
+    ``q_j <= x < q_(j+1)`` the class's distribution function lies in
+    ``[j / steps - 1 / accuracy, (j + 1) / steps + 1 / accuracy]``; taking the
+    midpoint puts it within ``1 / (2 * steps) + 1 / accuracy`` (0.0006 with the
+    defaults). The two step functions change only at sketched values, so the
+    largest gap is found among those: a window over at most
+    ``2 * (steps + 1)`` points per feature. The data is scanned once and only
+    sketches are shuffled.
     """
-    from pyspark.ml.feature import Bucketizer
-
     cols = list(cols)
     probs = [i / steps for i in range(steps + 1)]
     rows = df.where(F.col(label).isin(0, 1))
@@ -307,38 +309,19 @@ def class_separation_approx(df: DataFrame, cols: Sequence[str], label: str,
         F.struct(F.lit(i).alias("fi"),
                  F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("v"))
         for i, c in enumerate(cols)])).alias("cell")).select("cls", "cell.fi", "cell.v")
-    # One mergeable sketch per feature and class; the result has at most
-    # features x classes rows of steps + 1 cut points each.
-    sketches = cells.groupBy("cls", "fi").agg(F.percentile_approx("v", probs, accuracy).alias("q"))
-    edges_by_feature: dict[int, set] = {i: set() for i in range(len(cols))}
-    for row in collect_small(sketches, 16 * len(cols)):
-        for e in row["q"] or []:
-            if e is not None and np.isfinite(e):
-                edges_by_feature[row["fi"]].add(float(e))
-                edges_by_feature[row["fi"]].add(float(np.nextafter(e, np.inf)))
-    splits_array = [[-np.inf] + sorted(edges_by_feature[i]) + [np.inf] for i in range(len(cols))]
-    bucket_cols = [f"b{i}" for i in range(len(cols))]
-    prepared = rows.select(F.col(label).cast("int").alias("cls"), *[
-        F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"x{i}")
-        for i, c in enumerate(cols)])
-    bucketed = Bucketizer(splitsArray=splits_array, inputCols=[f"x{i}" for i in range(len(cols))],
-                          outputCols=bucket_cols, handleInvalid="keep").transform(prepared)
-    cells = bucketed.select("cls", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("fi"), F.col(b).cast("int").alias("bucket"),
-                 F.lit(len(splits_array[i]) - 1).alias("n_buckets"))
-        for i, b in enumerate(bucket_cols)])).alias("cell"))
-    cells = cells.select("cell.fi", "cls", "cell.bucket").where(F.col("cell.bucket") < F.col("cell.n_buckets"))
-    counts = cells.groupBy("fi", "bucket").agg(F.count_if(F.col("cls") == 0).alias("c0"),
-                                               F.count_if(F.col("cls") == 1).alias("c1"))
-    # At most (2 * (steps + 1) * classes + 2) buckets per feature: a small table.
-    counts, _ = bounded(counts)
-    upto = Window.partitionBy("fi").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("fi")
-    cum = counts.select(
-        "fi", F.sum("c0").over(upto).alias("cum0"), F.sum("c1").over(upto).alias("cum1"),
-        F.sum("c0").over(whole).alias("n0"), F.sum("c1").over(whole).alias("n1"))
-    gaps = cum.select("fi", "n0", "n1", F.abs(F.try_divide(F.col("cum0").cast("double"), F.col("n0"))
-                                              - F.try_divide(F.col("cum1").cast("double"), F.col("n1"))).alias("gap"))
-    per_feature = gaps.groupBy("fi").agg(
-        F.when((F.min("n0") > 0) & (F.min("n1") > 0), F.max("gap")).alias("ks"))
+    sketches = (cells.where(F.col("v").isNotNull()).groupBy("fi", "cls")
+                .agg(F.percentile_approx("v", probs, accuracy).alias("q")))
+    points = sketches.select("fi", "cls", F.posexplode("q").alias("j", "x"))
+    upto = Window.partitionBy("fi").orderBy("x").rangeBetween(Window.unboundedPreceding, 0)
+
+    def cdf(cls: int) -> F.Column:
+        j = F.max(F.when(F.col("cls") == cls, F.col("j"))).over(upto)
+        return (F.when(j.isNull(), F.lit(0.0)).when(j >= steps, F.lit(1.0))
+                .otherwise((j + F.lit(0.5)) / F.lit(float(steps))))
+
+    present = sketches.groupBy("fi").agg(F.count_distinct("cls").alias("classes"))
+    gaps = points.select("fi", F.abs(cdf(0) - cdf(1)).alias("gap"))
+    per_feature = (gaps.groupBy("fi").agg(F.max("gap").alias("gap"))
+                   .join(present, on="fi")
+                   .select("fi", F.when(F.col("classes") == 2, F.col("gap")).alias("ks")))
     return _ks_output(cols, per_feature, min_ks)
