@@ -8,7 +8,7 @@ from rarewatch.plans import bill_scoring
 from rarewatch.plans.schema import BILL_FEATURES, BILL_KEYS
 from rarewatch.sources.tables import publish_daily
 
-CONTRACT_COLUMNS = [*BILL_KEYS, *BILL_FEATURES, "probabilidade", "flag", "data_geracao", "run_date"]
+DAILY_COLUMNS = [*BILL_KEYS, *BILL_FEATURES, "probabilidade", "flag", "data_geracao", "run_date"]
 
 
 def test_saved_model_scores_identically(spark, sf01):
@@ -35,7 +35,7 @@ def test_fit_bill_scoring_model_output(spark, sf01):
 def test_daily_job_publishes_one_row_per_distinct_bill(spark, sf01):
     run_ts = dt.datetime(2026, 12, 3, 7, 30)
     out = bill_scoring.score_daily_bills(spark, sf01, run_ts=run_ts, table="bill_scores_daily_test")
-    assert out.columns == CONTRACT_COLUMNS
+    assert out.columns == DAILY_COLUMNS
     distinct = spark.read.parquet(f"{sf01}/bill_snapshot.parquet").distinct().count()
     rows = out.collect()
     assert len(rows) == distinct
