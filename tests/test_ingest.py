@@ -25,6 +25,7 @@ def _line(values, label='"0"'):
 
 
 def test_line_rules(spark):
+    # Lines made up for the test, several deliberately malformed.
     nums = ["406"] + ["0.5"] * 28 + ["12.5"]
     rows = [
         ("f.csv", 1, "﻿" + CSV_HEADER + "\r"),
