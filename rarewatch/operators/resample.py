@@ -5,9 +5,9 @@ rows. Every row is projected onto one unit direction ``t = x . w``; because the
 projection never lengthens a distance, any row within distance ``d`` of ``x``
 has ``|t_x - t_y| <= d``. So:
 
-1. rows are bucketed on ``t`` and each row compares itself with its own and the
-   two adjacent buckets, which gives an upper bound ``d_k`` on its k-th
-   neighbour distance;
+1. rows are ranked along ``t`` and cut into buckets of equal size; each row
+   compares itself with its own and the two adjacent buckets, which gives an
+   upper bound ``d_k`` on its k-th neighbour distance at a bounded cost;
 2. each row then compares itself with exactly the rows whose ``t`` lies within
    ``d_k`` (a band join on bucket ranges) and keeps the k nearest, ties broken
    by the smaller key.
@@ -71,10 +71,20 @@ def _band_neighbours(probes: DataFrame, targets: DataFrame, key: str, k: int,
     other = tg.select(F.col(key).alias("nb_key"), F.col("v").alias("nb_v"),
                       F.col("t").alias("nb_t"), bucket_of(F.col("t")).alias("nb_bucket"))
     order = Window.partitionBy(key).orderBy("dist", "nb_key")
-    # Pass 1: own and adjacent buckets bound each row's k-th distance from above.
-    near = pr.select(key, "v", "t", F.explode(F.sequence(bucket_of(F.col("t")) - 1,
-                                                        bucket_of(F.col("t")) + 1)).alias("nb_bucket"))
-    cand = (near.join(other, on="nb_bucket").where(F.col(key) != F.col("nb_key"))
+    # Pass 1: targets ranked along the projection (a distributed prefix count)
+    # fall into buckets of exactly ``rows_per_bucket``; each probe compares
+    # itself with its own and the two adjacent rank buckets, which bounds its
+    # k-th distance from above at a cost of at most 3 * rows_per_bucket
+    # distances, however dense the data is. Every probe is also a target.
+    size = max(rows_per_bucket, k + 1)
+    ranked = running_totals(tg.select("t", key, F.lit(1).alias("c")), [], "t", ["c"])
+    rank_bucket = ranked.select(key, F.floor((F.col("cum_c") - 1) / F.lit(size)).cast("long").alias("rb"))
+    ranked_targets = tg.join(rank_bucket, on=key)
+    near = (pr.join(rank_bucket, on=key)
+            .select(key, "v", F.explode(F.sequence(F.col("rb") - 1, F.col("rb") + 1)).alias("rb")))
+    cand = (near.join(ranked_targets.select(F.col(key).alias("nb_key"), F.col("v").alias("nb_v"), "rb"),
+                      on="rb")
+            .where(F.col(key) != F.col("nb_key"))
             .select(key, dist(F.col("v"), F.col("nb_v")).alias("dist"), "nb_key"))
     kth = (cand.withColumn("r", F.row_number().over(order)).where(F.col("r") == k)
            .select(key, F.col("dist").alias("dk")))
