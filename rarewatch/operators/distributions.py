@@ -47,7 +47,8 @@ def class_histogram(df: DataFrame, value_col: str, label: str, bins: int = 50) -
     grid = ranges.select(label, "lo", "hi", "class_n",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / b
-    return (grid.join(counts, on=[label, "bin"], how="left")
+    # At most classes x bins rows (the classes were size-checked above).
+    return (grid.join(F.broadcast(counts), on=[label, "bin"], how="left")
             .select(label, F.col("bin").cast("int").alias("bin"),
                     (F.col("lo") + F.col("bin") * width).alias("bin_lo"),
                     (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_hi"),
@@ -161,7 +162,8 @@ def feature_densities_binned(df: DataFrame, features: dict, label: str,
     sums = pairs.groupBy("feature", label, "grid_index").agg(
         F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
     grid = _grid(stats.select("feature", label, "n", "h", "a", "b"), label, points)
-    return (grid.join(sums, on=["feature", label, "grid_index"], how="left")
+    # At most groups x points rows (the groups were size-checked above).
+    return (grid.join(F.broadcast(sums), on=["feature", label, "grid_index"], how="left")
             .select("feature", label, F.col("grid_index").cast("int").alias("grid_index"), "x",
                     (F.coalesce(F.col("k"), F.lit(0.0))
                      / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density")))

@@ -130,7 +130,8 @@ def score_histogram_by_day(df: DataFrame, score: str = "probabilidade", bins: in
     counts = binned.groupBy("run_date", "bin").agg(F.count(F.lit(1)).alias("n"))
     days = pub.select("run_date").distinct()
     grid = days.select("run_date", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, on=["run_date", "bin"], how="left").withColumn(
+    # At most days x bins rows: one run date per day of the calendar.
+    out = grid.join(F.broadcast(counts), on=["run_date", "bin"], how="left").withColumn(
         "n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     from pyspark.sql import Window
     day_total = F.sum("n").over(Window.partitionBy("run_date"))
