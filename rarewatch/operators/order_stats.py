@@ -319,9 +319,10 @@ def class_separation_approx(df: DataFrame, cols: Sequence[str], label: str,
         return (F.when(j.isNull(), F.lit(0.0)).when(j >= steps, F.lit(1.0))
                 .otherwise((j + F.lit(0.5)) / F.lit(float(steps))))
 
-    present = sketches.groupBy("fi").agg(F.count_distinct("cls").alias("classes"))
-    gaps = points.select("fi", F.abs(cdf(0) - cdf(1)).alias("gap"))
-    per_feature = (gaps.groupBy("fi").agg(F.max("gap").alias("gap"))
-                   .join(present, on="fi")
+    # Both the gaps and the number of classes present come from the one
+    # sketch aggregation, so the table is scanned once.
+    classes = F.size(F.collect_set("cls").over(Window.partitionBy("fi")))
+    gaps = points.select("fi", F.abs(cdf(0) - cdf(1)).alias("gap"), classes.alias("classes"))
+    per_feature = (gaps.groupBy("fi").agg(F.max("gap").alias("gap"), F.max("classes").alias("classes"))
                    .select("fi", F.when(F.col("classes") == 2, F.col("gap")).alias("ks")))
     return _ks_output(cols, per_feature, min_ks)

@@ -47,3 +47,18 @@ def test_library_never_collects_whole_tables():
         text = path.read_text()
         assert "toPandas(" not in text, path
         assert "localCheckpoint" not in text, path
+
+
+@pytest.mark.parametrize("job", [
+    card_profile.class_separation_ks_approx, card_profile.feature_class_densities_binned,
+    card_profile.amount_box_summary_approx, score_monitoring.score_quantiles_approx,
+    score_monitoring.daily_flag_summary,
+])
+def test_scalable_jobs_stay_in_the_jvm(spark, sf01, job):
+    text = plan_text(job(spark, sf01))
+    assert not any(node in text for node in PYTHON_NODES), text
+
+
+def test_sketched_ks_scans_once(spark, sf01):
+    text = plan_text(card_profile.class_separation_ks_approx(spark, sf01))
+    assert text.count("FileScan parquet") == 1, text
