@@ -7,11 +7,11 @@ coordinates name buckets; documents that share a bucket are candidates, and
 only pairs whose full shingle sets agree are linked.
 
 Buckets are never expanded into all pairs. Documents with equal sets are one
-node from the start. Every member of a bucket is then compared with one pivot;
-once the links found have been followed, only buckets that still hold several
-components need another pivot, and the compared one leaves the bucket. When
-the pairs left over are no more than a few for each document they are compared
-directly. No pair of a bucket that could still join two components is skipped.
+node from the start. Every member of a bucket is first compared with one pivot,
+its smallest id, which ties most copies together. Buckets that still hold
+several components are then settled in blocks: only members outside a group's
+main component are compared, each with a whole block of the group at once, and
+one link for each component it meets is returned.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ from rarewatch.llm.text import mix, shingles
 BAND_ROWS = 7
 #: Chance that a pair exactly at the threshold shares no bucket.
 MISS_CHANCE = 1e-5
-#: Left-over pairs for each document that are compared without further pivots.
-DIRECT_PAIRS = 4
+#: Shingles on either side of a block that one task compares: tens of megabytes.
+BLOCK_SHINGLES = 1 << 20
 #: Signature bits that two documents at the threshold may differ in: five standard deviations.
 SKETCH_BITS, SKETCH_DEVIATIONS = 128, 5.0
 
@@ -126,6 +127,63 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
     return stored(joined.mapInArrow(_verified(percent), "a long, b long"), "links")
 
 
+def _block_links(percent: int):
+    """Links of the probes of a block to its targets, one for each component that a probe meets."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingles(t) for t in rows["text"]]
+        ids, roots = rows["doc_id"].to_numpy(), rows["root"].to_numpy()
+        probes, targets = (np.flatnonzero(rows["is_probe"] == side) for side in (True, False))
+        if not len(probes) or not len(targets):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        sizes = np.array([len(sets[t]) for t in targets])
+        starts = np.cumsum(sizes) - sizes
+        known, places = np.unique(np.concatenate([sets[t] for t in targets]), return_inverse=True)
+        marked, found = np.zeros(len(known), np.int64), []
+        for p in probes:
+            at = np.minimum(np.searchsorted(known, sets[p]), len(known) - 1)
+            at = at[known[at] == sets[p]]
+            marked[at] = 1
+            both = np.add.reduceat(marked[places], starts)
+            marked[at] = 0
+            near = targets[(100 * both >= percent * (len(sets[p]) + sizes - both)) & (roots[targets] != roots[p])]
+            _, first = np.unique(roots[near], return_index=True)
+            found += [(ids[p], ids[t]) for t in near[first]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _settle(open_rows: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame,
+            percent: int) -> DataFrame:
+    """The links still missing between components that share a bucket.
+
+    Buckets with the same pivot form one group. Where a group holds several
+    components, the members outside its largest one are its probes.
+    """
+    sizes = nodes.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+    members = stored(open_rows.select("pivot", "doc_id").distinct()
+                     .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(sizes, "doc_id")
+                     .select("pivot", "doc_id", "n", F.coalesce("component", "doc_id").alias("root")), "groups")
+    parts = members.groupBy("pivot", "root").agg(F.sum("n").alias("n"))
+    groups = parts.groupBy("pivot").agg(F.sum("n").alias("all"), F.max("n").alias("most"),
+                                        F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+    groups = groups.where("roots > 1").select(
+        "pivot", "main", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("target_blocks"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK_SHINGLES).alias("probe_blocks"))
+    members = members.join(groups, "pivot")
+    block = lambda seed, count: F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    probes = members.where("root != main").select(
+        "pivot", "doc_id", "root", F.lit(True).alias("is_probe"), block(1, "probe_blocks").alias("probe_block"),
+        every("target_blocks").alias("target_block"))
+    targets = members.select(
+        "pivot", "doc_id", "root", F.lit(False).alias("is_probe"), every("probe_blocks").alias("probe_block"),
+        block(2, "target_blocks").alias("target_block"))
+    return stored(probes.unionByName(targets).join(texts, "doc_id")
+                  .groupBy("pivot", "probe_block", "target_block")
+                  .applyInPandas(_block_links(percent), "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The class of near duplicates of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -159,26 +217,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                                             F.max("doc_id").alias("last")).where("pivot < last")
     open_rows = stored(members.join(crowded.drop("last"), "bucket"), "buckets")
     texts = stored(docs.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    while True:
-        pairs = (open_rows.where("doc_id != pivot")
-                 .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
-        links = links.unionByName(_confirm(pairs, nodes, texts, percent))
-        roots = connected_components(links)
-        open_rows = (open_rows.where("doc_id != pivot and size > 2").select("bucket", "doc_id")
-                     .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                     .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("root")))
-        mixed = open_rows.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("pivot"),
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        open_rows = stored(open_rows.join(mixed.drop("low", "high"), "bucket"), "buckets")
-        left = open_rows.agg(F.sum(F.col("size") - 1) / 2).first()[0] or 0
-        if left <= DIRECT_PAIRS * total:
-            break
-    if left:
-        one, two = (open_rows.select("bucket", F.col("doc_id").alias(c), F.col("root").alias(f"root_{c}"))
-                    for c in "ab")
-        pairs = one.join(two, "bucket").where("a > b and root_a != root_b").select("a", "b").distinct()
-        roots = connected_components(links.unionByName(_confirm(pairs, nodes, texts, percent)))
+    pairs = (open_rows.where("doc_id != pivot")
+             .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
+    links = links.unionByName(_confirm(pairs, nodes, texts, percent))
+    roots = connected_components(links)
+    links = links.unionByName(_settle(open_rows.where("size > 2"), roots, nodes, texts, percent))
+    roots = connected_components(links)
 
     return (sketches.select("doc_id", "n_shingles")
             .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rarewatch.llm import minhash_dedup
+from rarewatch.llm import embedding_dedup, minhash_dedup, mixing, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +17,45 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, for five-word shingle sets that are 85 % alike."""
     return minhash_dedup.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in sequences of at most 2,048, in as few as the search finds."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that brings every source to its target weight."""
+    mixed = mixing.mix_sources(_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+                        F.col("mix_target").alias("target"),
+                        (F.col("mix_size") * F.col("mix_repeats")).alias("taken"),
+                        F.col("mix_shard").alias("shard"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade and the chance of the best grade for every document."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, _ratings(spark, data_dir))
+    return quality.score_quality(docs, model).select("doc_id", "expected_grade", "good_chance",
+                                                     (F.col("good_chance") >= 0.5).alias("selected"))
+
+
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("grade"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a third of the ids are held out for evaluation."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and classes of embeddings of the same label with a cosine of 0.93 or more."""
+    return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
