@@ -12,6 +12,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ GROUP_TOKENS = 1 << 25
 #: Passes of the local search over the underfull bins; it ends earlier when none improves.
 SEARCH_PASSES = 8
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 200
 
 PIECE_COLUMNS = ("piece int, start long, length long, ids_crc32 long")
 
@@ -36,34 +38,72 @@ PIECE_COLUMNS = ("piece int, start long, length long, ids_crc32 long")
 class WordIds(dict):
     """Token ids of words, as little-endian unsigned 32-bit numbers.
 
-    Only for tokenizers that never join words across white space, so that a
-    text's ids are those of its words in order. Each distinct word is encoded
-    once; the store is emptied when it holds ``limit`` words.
+    Only for lower-casing tokenizers that never join words across white space
+    and mark the last token of a word, so that a text's ids are those of its
+    words in order. Each distinct word is encoded once, plain words many at a
+    time; the store is emptied when it holds ``limit`` words.
     """
 
     def __init__(self, tokenizer_path: str, limit: int = 1 << 20) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_path), limit
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
+
+    def _add(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        for w, encoded in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self[w] = np.array(encoded.ids, "<u4").tobytes()
+
+    def _add_plain(self, words: list[bytes]) -> None:
+        """Encode words of letters only, WORDS_AT_ONCE in one text, and cut the ids after each word."""
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        texts = [b" ".join(g).decode() for g in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) != len(group):
+                self._add(group)
+                continue
+            raw = ids.tobytes()
+            self.update(zip(group, map(raw.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        words = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self) > self.limit:
             self.clear()
-        new = [w for w in set().union(*words) if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoded in zip(new, found):
-            self[word] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
+        raws = [(t or "").encode("utf-8", "replace") for t in texts]
+        words = [(r if b"<|" in r else r.lower()).split() for r in raws]
+        new, cut, plain, other = set().union(*words) - self.keys(), [], set(), set()
+        for word in new:
+            core = word.rstrip(b".,!%$&#*")
+            if core.isalpha() or core.decode().isalpha():
+                plain.add(core)
+                if len(core) < len(word):
+                    other.add(word[len(core):])
+                    cut.append((word, core))
+            else:
+                other.add(word)
+        self._add_plain(sorted(plain - self.keys()))
+        self._add(sorted(other - self.keys()))
+        for word, core in cut:
+            self[word] = self[core] + self[word[len(core):]]
         return [b"".join(map(self.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer_path: str) -> WordIds:
+    """One store for all tasks that a Python worker runs."""
+    return WordIds(tokenizer_path)
+
+
 def _tokenized(tokenizer_path: str, capacity: int):
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids_crc32", pa.int64()), ("deal", pa.int64())])
     end = struct.pack("<I", END_ID)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids, rng = WordIds(tokenizer_path), np.random.default_rng(8)
+        word_ids, rng = _word_ids(tokenizer_path), np.random.default_rng(8)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part, rows = batch.slice(at, TEXTS_AT_ONCE), []
