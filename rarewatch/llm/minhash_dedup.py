@@ -34,6 +34,8 @@ BAND_ROWS = 7
 MISS_CHANCE = 1e-5
 #: Shingles on either side of a block that one task compares: tens of megabytes.
 BLOCK_SHINGLES = 1 << 20
+#: Size of the filter that precedes a join of texts with ids: at most 131,072 broadcast rows.
+FILTER_BITS = 1 << 23
 #: Signature bits that two documents at the threshold may differ in: five standard deviations.
 SKETCH_BITS, SKETCH_DEVIATIONS = 128, 5.0
 
@@ -127,6 +129,21 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
     return stored(joined.mapInArrow(_verified(percent), "a long, b long"), "links")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of the ``ids``.
+
+    A bitmap of fixed size, one bit per hash of an id, first drops most other
+    texts where they are read, so that they are not shuffled.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    bitmap = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
+              .agg(F.bit_or(bit).alias("bits")))
+    return (docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64"))
+            .join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+            .select(*docs.columns).join(ids, "doc_id", "left_semi"))
+
+
 def _block_links(percent: int):
     """Links of the probes of a block to its targets, one for each component that a probe meets."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -216,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"),
                                             F.max("doc_id").alias("last")).where("pivot < last")
     open_rows = stored(members.join(crowded.drop("last"), "bucket"), "buckets")
-    texts = stored(docs.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    texts = stored(_texts_of(docs, open_rows.select("doc_id").distinct()), "texts")
     pairs = (open_rows.where("doc_id != pivot")
              .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
     links = links.unionByName(_confirm(pairs, nodes, texts, percent))

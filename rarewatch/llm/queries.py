@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm import embedding_dedup, minhash_dedup, mixing, packing, quality, toxicity
+from rarewatch.llm import (embedding_dedup, fingerprints, line_dedup, minhash_dedup, mixing, packing, pii, quality,
+                            secret_scan, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,38 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and classes of embeddings of the same label with a cosine of 0.93 or more."""
     return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def edited_document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edited one, and how alike neighbours are."""
+    return fingerprints.edited_fingerprints(_table(spark, data_dir, "documents"))
+
+
+def _spans(column: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _count(column: str, kind: str) -> Column:
+    return F.size(F.filter(column, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every text: those of fixed patterns, and all with learned formats added."""
+    docs = _table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secrets(docs))
+    return found.select("doc_id", *(_count("base_secrets", k) for k in secret_scan.KINDS),
+                        F.sha2(_spans("base_secrets"), 256).alias("base_sha256"), _spans("secrets").alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with passages that repeat across them left only where they first occur."""
+    return line_dedup.drop_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every text: matches of fixed patterns, and all with the tagger's finds added."""
+    docs = _table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_personal_data(docs))
+    return found.select("doc_id", *(_count("base_personal", k) for k in pii.KINDS),
+                        F.sha2(_spans("base_personal"), 256).alias("base_sha256"), _spans("personal").alias("spans"))
