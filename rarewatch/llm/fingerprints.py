@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 32
 #: Gamma variates come from a table of this many bits.
-GAMMA_BITS = 12
+GAMMA_BITS = 10
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 #: Documents in one run of the id order, in which each finds the next.
 RUN_ROWS = 500
@@ -47,7 +47,8 @@ def _draws() -> list[Column]:
     and its quantised weight.
     """
     gamma = gamma_quantiles()
-    r_table, c_table = F.lit(gamma), F.lit(np.log(gamma))
+    table = lambda values: F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
+    r_table, c_table = table(gamma), table(np.log(gamma))
     draws = []
     for sample in range(SAMPLES):
         bits = F.xxhash64("term", F.lit(sample))
