@@ -102,9 +102,10 @@ def index_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     extra = ranked.groupBy("column").agg(F.count(F.lit(1)).cast("double").alias("index"))
     spark = df.sparkSession
     all_cols = spark.createDataFrame([(c,) for c in cols], "column string")
-    extra = all_cols.join(extra, on="column", how="left").select(
+    missing = cells.groupBy("column").agg(F.count_if(F.col("label").isNull()).alias("n"))
+    extra = all_cols.join(extra, on="column", how="left").join(missing, on="column", how="left").select(
         "column", F.lit(None).cast("string").alias("label"),
-        F.coalesce(F.col("index"), F.lit(0.0)).alias("index"), F.lit(None).cast("long").alias("n"))
+        F.coalesce(F.col("index"), F.lit(0.0)).alias("index"), F.coalesce("n", F.lit(0)).alias("n"))
     return ranked.unionByName(extra)
 
 

@@ -15,6 +15,7 @@ from rarewatch.functions.columns import hour_bucket_expr
 from rarewatch.operators import correlation, distributions, order_stats, profiling
 from rarewatch.operators.features import drop_features
 from rarewatch.plans.schema import LABEL, V_COLS, WEAK_FEATURES
+from rarewatch.session import reliable_checkpoint
 from rarewatch.session import fresh_location
 from rarewatch.sources.tables import load_table, overwrite_table, preview
 
@@ -205,18 +206,21 @@ def explore_card_txn(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def merchant_fraud_rank(spark: SparkSession, data_dir: str, min_rows: int = 30,
-                        top: int = 100) -> DataFrame:
-    """The merchants with the highest fraud share among those with enough rows.
+def merchant_fraud_rank(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
+    """All merchants with enough rows, ranked by their fraud share.
 
-    Merchants with at least ``min_rows`` transactions are ranked by fraud
-    percentage, then by rows, then by id; the first ``top`` are returned with
-    their rank. The per-merchant counts are combined map-side (the hot merchant
-    costs one partial row per task) and the ranking is Spark's distributed
-    top-k: each task keeps its own best ``top`` rows, so the merchant list is
-    never sorted in one place.
+    Merchants with at least ``min_rows`` transactions are ranked by their exact
+    fraud share, then by rows, then by id. The per-merchant counts are combined
+    map-side (the hot merchant costs one partial row per task). The ranking is
+    a distributed sort: a row's rank is its place in its sorted partition plus
+    the rows of earlier partitions, so the list is never sorted in one place.
     """
     per_merchant = profiling.group_fraud_share(card_txn(spark, data_dir), "merchant_id", LABEL)
-    order = [F.col("fraud_pct").desc(), F.col("n").desc(), F.col("merchant_id").asc()]
-    best = per_merchant.where(F.col("n") >= min_rows).orderBy(*order).limit(top)
-    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    order = [(F.col("n_fraud") / F.col("n")).desc(), F.col("n").desc(), F.col("merchant_id").asc()]
+    ranked = reliable_checkpoint(per_merchant.where(F.col("n") >= min_rows).orderBy(*order)
+                                 .withColumn("part", F.spark_partition_id()))
+    sizes = ranked.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("earlier"))
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return (ranked.join(F.broadcast(earlier), "part")
+            .withColumn("rank", (in_part + F.col("earlier")).cast("int")).drop("part", "earlier"))

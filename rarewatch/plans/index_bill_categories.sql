@@ -10,4 +10,6 @@ SELECT "column", label,
        CAST(row_number() OVER (PARTITION BY "column" ORDER BY n DESC, label ASC) - 1 AS DOUBLE) AS "index", n
 FROM counts
 UNION ALL
-SELECT "column", NULL AS label, CAST(count(*) AS DOUBLE) AS "index", NULL AS n FROM counts GROUP BY "column"
+SELECT "column", NULL AS label, CAST(count(DISTINCT label) AS DOUBLE) AS "index",
+       count(*) FILTER (WHERE label IS NULL) AS n
+FROM cells GROUP BY "column"

@@ -92,15 +92,16 @@ def publish_daily_scores(spark: SparkSession, data_dir: str,
     Each run replaces its own date. Since a later run of a date replaces all
     of an earlier one, replaying the log in time order leaves exactly each
     date's latest run; that final state is written in one dynamic partition
-    overwrite, which touches only the dates present. The table is returned
-    as read back.
+    overwrite, which touches only the dates present: other dates of the table
+    survive, and an empty log changes nothing. The dates of the log are
+    returned as read back.
     """
     df = score_runs(spark, data_dir)
     final = scores.published_rows(df).withColumn("flag", flag_expr(SCORE, DEFAULT_THRESHOLD))
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     publish_latest_per_day(final.select(*df.columns, "flag", "run_date"), table,
                            path=fresh_location(spark, table))
-    return spark.read.table(table).select(*df.columns, "run_date", "flag")
+    return (spark.read.table(table).join(final.select("run_date").distinct(), "run_date", "left_semi")
+            .select(*df.columns, "run_date", "flag"))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,12 @@ def dedupe_first_arrival(stream: DataFrame, out_path: str, checkpoint: str, key:
             return
         spark = batch.sparkSession
         firsts = _first_arrivals(batch, key, order_col)
-        lo = batch.agg(F.min(order_col)).first()[0]
+        # Passed on as text: a literal made from a Python time would shift with the machine's time zone.
+        lo = F.lit(batch.agg(F.min(order_col).cast("string")).first()[0]).cast(batch.schema[order_col].dataType)
         try:
             seen = (spark.read.parquet(out_path)
-                    .where((F.col("arrival_date") >= F.to_date(F.lit(lo) - F.expr(f"INTERVAL {horizon}")))
-                           & (F.col(order_col) >= F.lit(lo) - F.expr(f"INTERVAL {horizon}")))
+                    .where((F.col("arrival_date") >= F.to_date(lo - F.expr(f"INTERVAL {horizon}")))
+                           & (F.col(order_col) >= lo - F.expr(f"INTERVAL {horizon}")))
                     .select(key))
             firsts = firsts.join(seen, on=key, how="left_anti")
         except Exception as err:
