@@ -29,6 +29,8 @@ END_ID = 0
 GROUP_TOKENS = 1 << 25
 #: Passes of the local search over the underfull bins; it ends earlier when none improves.
 SEARCH_PASSES = 8
+#: Bins that each pass tries to empty.
+DONORS = 8
 TEXTS_AT_ONCE = 256
 WORDS_AT_ONCE = 200
 
@@ -184,8 +186,8 @@ def _exchange(donor: list[int], other: list[int], free: int, sizes: list[int]) -
 def pack(sizes: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:
     """Distribute ``sizes`` over few bins of ``capacity``; returns positions by bin.
 
-    The local search takes the emptiest bin and hands its documents to the
-    other underfull bins, fullest first, until it is empty or nothing helps.
+    The local search takes the DONORS emptiest bins in turn and exchanges their
+    documents with fuller ones, fullest first, until bins empty or nothing helps.
     """
     bins = _best_fit(sizes, capacity)
     fill = lambda b: sum(sizes[i] for i in b)
@@ -196,12 +198,12 @@ def pack(sizes: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:
         if len(loose) <= least:
             break
         loose.sort(key=fill)
-        donor, improved = loose[0], False
-        for other in reversed(loose[1:]):
-            while donor and (free := capacity - fill(other)) and _exchange(donor, other, free, sizes):
-                improved = True
-            if not donor:
-                break
+        improved = False
+        for at, donor in enumerate(loose[:DONORS]):
+            for other in reversed(loose[at + 1:]):
+                while (donor and fill(donor) <= fill(other) < capacity
+                       and _exchange(donor, other, capacity - fill(other), sizes)):
+                    improved = True
         loose = [b for b in loose if b]
         if not improved:
             break
