@@ -15,8 +15,7 @@ from rarewatch.functions.columns import hour_bucket_expr
 from rarewatch.operators import correlation, distributions, order_stats, profiling
 from rarewatch.operators.features import drop_features
 from rarewatch.plans.schema import LABEL, V_COLS, WEAK_FEATURES
-from rarewatch.session import reliable_checkpoint
-from rarewatch.session import fresh_location
+from rarewatch.session import fresh_location, reliable_checkpoint
 from rarewatch.sources.tables import load_table, overwrite_table, preview
 
 PROFILE_COLS = ["Time", *V_COLS, "Amount", LABEL]
