@@ -40,41 +40,45 @@ def gamma_quantiles(count: int = 1 << GAMMA_BITS) -> np.ndarray:
     return (low + high) / 2
 
 
-def _draws() -> list[Column]:
-    """One term's draw for every sample, as numbers whose order is that of the values.
+def _constants(values: list) -> Column:
+    """An array of numbers as one constant, however many there are."""
+    return F.split(F.lit(",".join(map(repr, values))), ",")
+
+
+def _draw() -> Column:
+    """What the row's ``term`` draws for the row's ``sample``, as a number whose order is that of the values.
 
     The upper half holds the value, the lower half what identifies the term
     and its quantised weight.
     """
     gamma = gamma_quantiles()
-    table = lambda values: F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
-    r_table, c_table = table(gamma), table(np.log(gamma))
-    draws = []
-    for sample in range(SAMPLES):
-        bits = F.xxhash64("term", F.lit(sample))
-        pick = lambda table, at: F.get(table, F.shiftright(bits, at).bitwiseAND(F.lit((1 << GAMMA_BITS) - 1)).cast("int"))
-        offset = bits.bitwiseAND(F.lit((1 << 24) - 1)) / float(1 << 24)
-        r = pick(r_table, 24)
-        step = F.floor(F.col("log_weight") / r + offset)
-        value = pick(c_table, 24 + GAMMA_BITS) - r * (step - offset + 1)
-        draws.append(F.shiftleft(((value + 512) * float(1 << 21)).cast("long"), 32)
-                     + F.xxhash64("term", step).bitwiseAND(F.lit(0xFFFFFFFF)))
-    return draws
+    r_table, c_table = (_constants(v.tolist()).cast("array<double>") for v in (gamma, np.log(gamma)))
+    bits = F.xxhash64("term", "sample")
+    pick = lambda table, at: F.get(table, F.shiftright(bits, at).bitwiseAND(F.lit((1 << GAMMA_BITS) - 1)).cast("int"))
+    offset = bits.bitwiseAND(F.lit((1 << 24) - 1)) / float(1 << 24)
+    r = pick(r_table, 24)
+    step = F.floor(F.col("log_weight") / r + offset)
+    value = pick(c_table, 24 + GAMMA_BITS) - r * (step - offset + 1)
+    return (F.shiftleft(((value + 512) * float(1 << 21)).cast("long"), 32)
+            + F.xxhash64("term", step).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
 def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
     """``key`` and ``fingerprint``, an array of SAMPLES numbers, for every key of ``texts``.
 
     ``texts`` has the key's columns and ``text``; keys are unique and not NULL.
-    Texts without words, NULL among them, get an array of zeros.
+    Texts without words, NULL among them, get an array of zeros. Each term
+    becomes one row per sample, so the draw is one small compiled expression,
+    and the smallest draws are found before anything is shuffled.
     """
     words = texts.select(*key, F.explode(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS)).alias("word"))
     terms = (words.select(*key, F.when(F.col("word") != "", F.xxhash64("word")).alias("term"))
              .groupBy(*key, "term").agg(F.log(F.count("*").cast("double")).alias("log_weight")))
-    drawn = terms.groupBy(*key).agg(*(
-        F.min(F.when(F.col("term").isNotNull(), draw)).alias(f"s{i}") for i, draw in enumerate(_draws())))
-    samples = F.array(*(F.coalesce(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)) for i in range(SAMPLES)))
-    return drawn.select(*key, samples.alias("fingerprint"))
+    drawn = (terms.withColumn("sample", F.explode(F.array(*map(F.lit, range(SAMPLES)))))
+             .groupBy(*key, "sample").agg(F.min(F.when(F.col("term").isNotNull(), _draw())).alias("least")))
+    samples = F.sort_array(F.collect_list(F.struct(
+        "sample", F.coalesce(F.col("least").bitwiseAND(F.lit(0xFFFFFFFF)), F.lit(0)).alias("drawn"))))
+    return drawn.groupBy(*key).agg(samples["drawn"].alias("fingerprint"))
 
 
 def likeness(one: Column, two: Column) -> Column:
@@ -99,7 +103,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     bounds = sorted({*(docs.agg(F.percentile_approx("doc_id", shares, 10 * count)).first()[0] or [])})
     coarse = bounds[::64]
     below = lambda ids, x: F.size(F.filter(ids, lambda b: b <= x))
-    bounds_column, coarse_column = (F.array(*map(F.lit, x)).cast("array<long>") for x in (bounds, coarse))
+    bounds_column, coarse_column = (_constants(x).cast("array<long>") for x in (bounds, coarse))
     first = F.greatest(below(coarse_column, F.col("doc_id")) - 1, F.lit(0)) * 64
     run = F.greatest(first + below(F.slice(bounds_column, first + 1, 64), F.col("doc_id")) - 1, F.lit(0))
     starts = (F.get(bounds_column, F.col("run")) == F.col("doc_id"))
