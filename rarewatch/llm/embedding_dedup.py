@@ -42,6 +42,14 @@ def principal_directions(sample: np.ndarray, count: int = LEADING) -> np.ndarray
     return vectors[:, ::-1][:, :count]
 
 
+def _axes(rows: pd.DataFrame) -> pd.DataFrame:
+    """The principal directions of sampled vectors of one length, as one row."""
+    sample = np.stack(rows["embedding"].to_numpy())
+    sample = sample / np.abs(sample).max(axis=1, keepdims=True)
+    directions = principal_directions(sample / np.linalg.norm(sample, axis=1, keepdims=True))
+    return pd.DataFrame({"dimensions": rows["dimensions"].iloc[:1], "axes": [directions.ravel()]})
+
+
 def _far(a: np.ndarray, b: np.ndarray, eps: float) -> bool:
     """Whether the boxes round two sets of projected points are more than ``eps`` apart."""
     gap = np.maximum(np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0)), 0)
@@ -142,12 +150,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                     .withColumn("dimensions", F.size("embedding"))
                     .withColumn("point", F.monotonically_increasing_id()), "points")
 
-    units = points.select("dimensions", "embedding").orderBy(F.xxhash64("embedding")).limit(AXES_ROWS).toPandas()
-    axes = {}
-    for size, part in units.groupby("dimensions"):
-        sample = np.stack(part["embedding"].to_numpy())
-        sample = sample / np.abs(sample).max(axis=1, keepdims=True)
-        axes[int(size)] = principal_directions(sample / np.linalg.norm(sample, axis=1, keepdims=True))
+    sample = points.select("dimensions", "embedding").orderBy(F.xxhash64("embedding")).limit(AXES_ROWS)
+    fitted = sample.groupBy("dimensions").applyInPandas(_axes, "dimensions int, axes array<double>").collect()
+    axes = {r["dimensions"]: np.array(r["axes"]).reshape(r["dimensions"], -1) for r in fitted}
     eps = float(np.sqrt(max(2 - 2 * cosine, 1e-12)))
     shared = vectors.sparkSession.sparkContext.broadcast(axes)
 

@@ -100,7 +100,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     """
     count = min(-(-docs.count() // RUN_ROWS), MOST_RUNS) or 1
     shares = [i / count for i in range(count)]
-    bounds = sorted({*(docs.agg(F.percentile_approx("doc_id", shares, 10 * count)).first()[0] or [])})
+    bounds = sorted({*(docs.agg(F.percentile_approx("doc_id", shares, 10 * count)).first()[0] or [0])})
     coarse = bounds[::64]
     below = lambda ids, x: F.size(F.filter(ids, lambda b: b <= x))
     bounds_column, coarse_column = (_constants(x).cast("array<long>") for x in (bounds, coarse))
@@ -108,7 +108,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     run = F.greatest(first + below(F.slice(bounds_column, first + 1, 64), F.col("doc_id")) - 1, F.lit(0))
     starts = (F.get(bounds_column, F.col("run")) == F.col("doc_id"))
     places = F.when(starts, F.array(F.struct("run", F.lit(False).alias("guest")), F.struct(
-        F.pmod(F.col("run") - 1, F.lit(len(bounds) or 1)).alias("run"), F.lit(True).alias("guest")))).otherwise(
+        F.pmod(F.col("run") - 1, F.lit(len(bounds))).alias("run"), F.lit(True).alias("guest")))).otherwise(
         F.array(F.struct("run", F.lit(False).alias("guest"))))
     return docs.withColumn("run", run).withColumn("place", F.explode(places)).select("doc_id", "text", "place.*")
 
