@@ -25,15 +25,11 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from rarewatch.functions.columns import nan_to_null
 
-_MOMENTS = ["n", "ma", "mb", "m2a", "m2b", "cab"]
+_MOMENTS = ["n", "ma", "mb", "m2a", "m2b", "cab", "lo_a", "hi_a", "lo_b", "hi_b"]
 _PARTIAL_SCHEMA = StructType(
     [StructField("a", IntegerType()), StructField("b", IntegerType())]
     + [StructField(name, DoubleType()) for name in _MOMENTS])
 
-# A spread below this share of the second moment about zero is rounding noise:
-# the pair's rows hold a single value.
-_CONSTANT_TOLERANCE = 1e-20
-
 
 def _task_moments(p: int):
     def fold(batches):
@@ -42,6 +38,8 @@ def _task_moments(p: int):
         s = np.zeros((p, p))
         q = np.zeros((p, p))
         cross = np.zeros((p, p))
+        low = np.full((p, p), np.inf)
+        high = -low
         for batch in batches:
             x = batch.to_numpy(dtype=float, na_value=np.nan)
             if not len(x):
@@ -57,6 +55,10 @@ def _task_moments(p: int):
             s += z.T @ m
             q += (z * z).T @ m
             cross += z.T @ z
+            for b in range(p):
+                rows = present[:, b]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(x[rows], axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(x[rows], axis=0, initial=-np.inf))
         if shift is None:
             return
         with np.errstate(invalid="ignore", divide="ignore"):
@@ -72,13 +74,15 @@ def _task_moments(p: int):
             "a": a.ravel()[keep].astype("int32"), "b": b.ravel()[keep].astype("int32"),
             "n": n.ravel()[keep], "ma": ma.ravel()[keep], "mb": mb.ravel()[keep],
             "m2a": np.maximum(m2a.ravel()[keep], 0.0), "m2b": np.maximum(m2b.ravel()[keep], 0.0),
-            "cab": cab.ravel()[keep]})
+            "cab": cab.ravel()[keep],
+            "lo_a": low.ravel()[keep], "hi_a": high.ravel()[keep],
+            "lo_b": low.T.ravel()[keep], "hi_b": high.T.ravel()[keep]})
 
     return fold
 
 
 def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Per ordered pair ``(a, b)``: count, means, squared and co-deviation sums."""
+    """Per ordered pair ``(a, b)``: count, means, squared and co-deviation sums, and whether a side is constant."""
     cols = list(cols)
     x = df.select([nan_to_null(F.col(c).cast("double")).alias(f"c{i}")
                    for i, c in enumerate(cols)])
@@ -95,15 +99,13 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, lis
         F.first("pair_mb").alias("mean_b"),
         F.sum(F.col("m2a") + F.col("n") * da * da).alias("m2a"),
         F.sum(F.col("m2b") + F.col("n") * db * db).alias("m2b"),
-        F.sum(F.col("cab") + F.col("n") * da * db).alias("cab"))
+        F.sum(F.col("cab") + F.col("n") * da * db).alias("cab"),
+        ((F.min("lo_a") == F.max("hi_a")) | (F.min("lo_b") == F.max("hi_b"))).alias("constant"))
     return merged, cols
 
 
 def _r_from_moments() -> F.Column:
-    n = F.col("n")
-    flat_a = F.col("m2a") <= F.lit(_CONSTANT_TOLERANCE) * (n * F.col("mean_a") * F.col("mean_a") + F.col("m2a"))
-    flat_b = F.col("m2b") <= F.lit(_CONSTANT_TOLERANCE) * (n * F.col("mean_b") * F.col("mean_b") + F.col("m2b"))
-    degenerate = (n < 2) | flat_a | flat_b
+    degenerate = (F.col("n") < 2) | F.col("constant")
     r = F.try_divide(F.col("cab"), F.sqrt(F.col("m2a") * F.col("m2b")))
     # Rounding can push |r| a hair past 1 on perfectly collinear pairs.
     return F.when(degenerate, F.lit(None).cast("double")).otherwise(

@@ -1,8 +1,8 @@
 """Histograms and kernel density estimates per class.
 
 The per-group ranges, bandwidths and grids are tiny (one row per feature and
-class, or 200 grid points each) and are broadcast after a size check; the
-large side is only scanned and partially aggregated, never shuffled whole.
+class, or 200 grid points each) and are written once before they are joined, so
+Spark knows their size and need not shuffle the large side.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import usable
-from rarewatch.operators.small import bounded
+from rarewatch.operators.small import settled
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -38,7 +38,7 @@ def class_histogram(df: DataFrame, value_col: str, label: str, bins: int = 50) -
         label, "class_n",
         F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(flat, F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
-    ranges, _ = bounded(ranges)
+    ranges = settled(ranges)
     b = F.lit(bins)
     binned = values.join(ranges, on=label).select(
         label, F.least(F.floor((F.col("v") - F.col("lo")) * b / (F.col("hi") - F.col("lo"))),
@@ -47,8 +47,7 @@ def class_histogram(df: DataFrame, value_col: str, label: str, bins: int = 50) -
     grid = ranges.select(label, "lo", "hi", "class_n",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     width = (F.col("hi") - F.col("lo")) / b
-    # At most classes x bins rows (the classes were size-checked above).
-    return (grid.join(F.broadcast(counts), on=[label, "bin"], how="left")
+    return (grid.join(counts, on=[label, "bin"], how="left")
             .select(label, F.col("bin").cast("int").alias("bin"),
                     (F.col("lo") + F.col("bin") * width).alias("bin_lo"),
                     (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_hi"),
@@ -107,8 +106,8 @@ def feature_densities(df: DataFrame, features: dict, label: str, bw_adjust: floa
     """
     cells = _long_cells(df, features, label)
     weighted = cells.groupBy("feature", label, "v").agg(F.count(F.lit(1)).alias("w"))
-    stats, _ = bounded(_bandwidths(cells, label, bw_adjust, cut))
-    grid, _ = bounded(_grid(stats, label, points), max_rows=2_000_000)
+    stats = settled(_bandwidths(cells, label, bw_adjust, cut))
+    grid = settled(_grid(stats, label, points))
     z = (F.col("x") - F.col("v")) / F.col("h")
     sums = (weighted.join(grid.select("feature", label, "grid_index", "x", "h"),
                           on=["feature", label])
@@ -132,7 +131,7 @@ def feature_densities_binned(df: DataFrame, features: dict, label: str,
     ``(1 / nodes_per_bandwidth) ** 2``. Grid ``x`` values are exact.
     """
     cells = _long_cells(df, features, label)
-    stats, _ = bounded(_bandwidths(cells, label, bw_adjust, cut))
+    stats = settled(_bandwidths(cells, label, bw_adjust, cut))
     stats = stats.withColumns({
         "delta": F.col("h") / F.lit(float(nodes_per_bandwidth)),
         "origin": F.col("a") + F.lit(cut) * F.col("h")})
@@ -162,8 +161,7 @@ def feature_densities_binned(df: DataFrame, features: dict, label: str,
     sums = pairs.groupBy("feature", label, "grid_index").agg(
         F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
     grid = _grid(stats.select("feature", label, "n", "h", "a", "b"), label, points)
-    # At most groups x points rows (the groups were size-checked above).
-    return (grid.join(F.broadcast(sums), on=["feature", label, "grid_index"], how="left")
+    return (grid.join(sums, on=["feature", label, "grid_index"], how="left")
             .select("feature", label, F.col("grid_index").cast("int").alias("grid_index"), "x",
                     (F.coalesce(F.col("k"), F.lit(0.0))
                      / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density")))

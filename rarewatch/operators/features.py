@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import hour_bucket_expr, usable
-from rarewatch.operators.small import bounded
+from rarewatch.operators.small import settled
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -35,11 +35,6 @@ def filter_class(df: DataFrame, label: str, value) -> DataFrame:
     return df.where(F.col(label) == F.lit(value))
 
 
-def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
-    """Rename columns, e.g. a count after its band."""
-    return df.withColumnsRenamed(mapping)
-
-
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features",
                       keep: Sequence[str] = ()) -> DataFrame:
     """Pack ``cols`` into one ``array<double>`` column, in order.
@@ -95,7 +90,7 @@ def index_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         for c in cols])).alias("cell")).select("cell.column", "cell.label")
     counts = cells.where(F.col("label").isNotNull()).groupBy("column", "label").agg(
         F.count(F.lit(1)).alias("n"))
-    counts, _ = bounded(counts, max_rows=1_000_000)
+    counts = settled(counts)
     order = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("label").asc())
     ranked = counts.select("column", "label",
                            (F.row_number().over(order) - 1).cast("double").alias("index"), "n")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import DEFAULT_THRESHOLD, nan_to_null, ratio, usable
 from rarewatch.operators.order_stats import running_totals
-from rarewatch.operators.small import bounded
+from rarewatch.operators.small import settled
 
 
 def label_scores(scores: DataFrame, labels: DataFrame, keys: Sequence[str], label: str,
@@ -76,7 +76,7 @@ def leaderboard(metrics: DataFrame, name_col: str, metric: str = "recall",
 
     One row per model or trial: a small table, ranked with ``row_number``.
     """
-    metrics, _ = bounded(metrics)
+    metrics = settled(metrics)
     order = Window.orderBy(F.col(metric).desc_nulls_last(), F.col(tie_break).desc_nulls_last(),
                            F.col(name_col).asc())
     return metrics.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -99,7 +99,7 @@ def ranking_metrics(df: DataFrame, by: Sequence[str], label: str = "_label",
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     cum = running_totals(per_score, by, "_neg_score", ["pos", "neg"])
     totals = per_score.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    totals, _ = bounded(totals)
+    totals = settled(totals)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     tp0, fp0 = tp - F.col("pos"), fp - F.col("neg")
     prec = tp / (tp + fp)

@@ -12,7 +12,7 @@ Instead :func:`running_totals` computes ranks as a distributed prefix sum:
 3. each task sums its own rows in order (Arrow batches, carrying the running
    total from one batch to the next);
 4. the per-task totals -- one row per task and group -- give each task its
-   starting offset, which is broadcast back.
+   starting offset, which is joined back.
 
 The approximate variants use Spark's mergeable quantile sketch
 (``percentile_approx``) and never sort the data.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rarewatch.functions.columns import usable
-from rarewatch.operators.small import bounded, collect_small
+from rarewatch.operators.small import settled
 from rarewatch.session import reliable_checkpoint
 
 _PID = "_part"
@@ -101,7 +101,7 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], value_col: str,
         F.coalesce(F.sum(f"tot_{c}").over(before), F.lit(0)).alias(f"off_{c}")
         for c in count_cols])
     # One row per task and group: bounded by partitions times groups.
-    offsets, _ = bounded(offsets)
+    offsets = settled(offsets)
     # Group keys may be NULL (a class of its own), so they match null-safely.
     cond = [F.col(f"l.{_PID}") == F.col(f"o.{_PID}")] + [
         F.col(f"l.{g}").eqNullSafe(F.col(f"o.{g}")) for g in group_cols]
@@ -121,7 +121,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     The p-quantile sits at 0-based position ``(n - 1) * p`` of the sorted
     values, interpolating between the two neighbouring order statistics.
     NULL and NaN values are skipped. Both neighbours of every quantile are
-    fetched in one broadcast join against the ranked value counts.
+    fetched in one join against the ranked value counts.
     """
     group_cols = list(group_cols)
     values = df.where(usable(value_col)).select(*group_cols, F.col(value_col).cast("double").alias("v"))
@@ -139,7 +139,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     targets = targets.select(*group_cols, "n", "qi", "pos", ends).select(
         *group_cols, "n", "qi", "pos", "e.end", "e.k")
     # One row per group, quantile and end: bounded by groups x 2 x len(probs).
-    targets, _ = bounded(targets)
+    targets = settled(targets)
     # A value covers 0-based ranks [cum_c - c, cum_c - 1].
     start = F.col("r.cum_c") - F.col("r.c")
     hits = ranked.alias("r").join(
@@ -184,7 +184,7 @@ def _box_from_quartiles(df: DataFrame, label: str, value_col: str, quartiles: Da
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumns({"fence_lo": F.col("q1") - F.lit(whisker) * iqr,
                                "fence_hi": F.col("q3") + F.lit(whisker) * iqr})
-    stats, _ = bounded(stats)
+    stats = settled(stats)
     v = F.col(value_col)
     rows = df.where(usable(value_col) & F.col(label).isNotNull()).select(label, v.cast("double").alias("v"))
     joined = rows.join(stats, on=label)
@@ -234,7 +234,7 @@ def flag_outliers(df: DataFrame, value_col: str, label: str, whisker: float = 1.
     iqr = F.col("q_1") - F.col("q_0")
     fences = quartiles.select(label, (F.col("q_0") - F.lit(whisker) * iqr).alias("lo"),
                               (F.col("q_1") + F.lit(whisker) * iqr).alias("hi"))
-    fences, _ = bounded(fences)
+    fences = settled(fences)
     v = F.col(value_col)
     return (base.join(fences, on=label)
             .select(*keep, label, value_col, ((v < F.col("lo")) | (v > F.col("hi"))).alias("is_outlier")))
@@ -276,7 +276,7 @@ def class_separation(df: DataFrame, cols: Sequence[str], label: str,
                                           F.count_if(F.col("cls") == 1).alias("c1"))
     ranked = running_totals(counts, ["fi"], "v", ["c0", "c1"])
     sizes = counts.groupBy("fi").agg(F.sum("c0").alias("n0"), F.sum("c1").alias("n1"))
-    sizes, _ = bounded(sizes)
+    sizes = settled(sizes)
     gaps = ranked.join(sizes, on="fi").select(
         "fi", F.abs(F.try_divide(F.col("cum_c0").cast("double"), F.col("n0"))
                     - F.try_divide(F.col("cum_c1").cast("double"), F.col("n1"))).alias("gap"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import (DEFAULT_THRESHOLD, band_expr, digits_only, flag_expr,
                                          nan_to_null, ratio, usable)
-from rarewatch.operators.small import bounded
+from rarewatch.operators.small import settled
 
 
 def score_band(df: DataFrame, score: str, threshold: float = DEFAULT_THRESHOLD,
@@ -80,11 +80,10 @@ def published_rows(df: DataFrame, ts_col: str = "data_geracao",
                    date_col: str = "run_date") -> DataFrame:
     """The rows each date finally shows: all rows of the date's latest run.
 
-    The per-date latest runs form a table of one row per day, broadcast after a
-    size check and matched on the generation time, so the run log itself is
-    not shuffled.
+    The per-date latest runs form a table of one row per day, matched on the
+    generation time; it is small enough that the run log need not be shuffled.
     """
-    latest, _ = bounded(latest_runs(df, ts_col, date_col).select(F.col(ts_col).alias("_latest")))
+    latest = settled(latest_runs(df, ts_col, date_col).select(F.col(ts_col).alias("_latest")))
     return (with_run_date(df, ts_col, date_col)
             .join(latest, on=F.col(ts_col) == F.col("_latest"), how="left_semi"))
 

@@ -1,41 +1,20 @@
-"""Handling of small, size-checked intermediate tables.
+"""Intermediate statistics that are joined back onto the table they come from.
 
-Per-group statistics (one row per class, per feature, per day, ...) are joined
-back onto the large input. They are collected once with an explicit row bound
-and re-created as a broadcast relation, so the large side is never shuffled and
-the statistics are not recomputed. Past the bound the table is checkpointed to
-the shared folder and joined by a regular shuffle join instead.
+Per-group statistics (one row per class, per feature, per day, ...) are written
+once to the shared folder and read back. They are then not computed again for
+every use, and Spark knows their true size, so it broadcasts them or joins by
+shuffle as that size suggests.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rarewatch.session import reliable_checkpoint
+from rarewatch.session import fresh_location
 
-DEFAULT_MAX_ROWS = 100_000
 
-
-def bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(table, is_broadcast)`` for a table expected to be small."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        small = df.sparkSession.createDataFrame(rows, df.schema)
-        return F.broadcast(small), True
-    return reliable_checkpoint(df), False
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with a statistics table whose size is checked first."""
-    table, _ = bounded(small, max_rows)
-    return big.join(table, on=on, how=how)
-
-
-def collect_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> list:
-    """Collect a table that must stay small, failing loudly when it is not."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, got more")
-    return rows
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` as written to and read back from the shared folder."""
+    path = fresh_location(df.sparkSession, "statistics")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from rarewatch.operators import correlation
 from rarewatch.operators.features import index_categories
 from rarewatch.plans import card_profile, score_monitoring
 from rarewatch.sources.card_csv import CSV_COLUMNS, classify_lines
@@ -62,3 +63,11 @@ def test_redelivery_in_the_next_batch_is_dropped_in_any_time_zone(spark, scratch
         monkeypatch.undo()
         time.tzset()
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+
+
+def test_correlation_sees_a_small_spread_around_a_large_mean(spark):
+    rows = [(1e11, 0.0, 7.3), (1e11 + 1, 1.0, 7.3), (1e11, 0.0, 7.3), (1e11 + 1, 1.0, 7.3)]
+    df = spark.createDataFrame(rows, "x double, y double, same double")
+    r = {(a, b): v for a, b, v in correlation.correlation_matrix(df, ["x", "y", "same"]).collect()}
+    assert abs(r["x", "y"] - 1) < 1e-9
+    assert r["x", "same"] is None and r["same", "same"] is None
