@@ -37,7 +37,7 @@ WORDS_AT_ONCE = 200
 PIECE_COLUMNS = ("piece int, start long, length long, ids_crc32 long")
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words, as little-endian unsigned 32-bit numbers.
 
     Only for lower-casing tokenizers that never join words across white space
@@ -50,13 +50,14 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_path), limit
+        self.known: dict[bytes, bytes] = {}
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
 
     def _add(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
         for w, encoded in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self[w] = np.array(encoded.ids, "<u4").tobytes()
+            self.known[w] = np.array(encoded.ids, "<u4").tobytes()
 
     def _add_plain(self, words: list[bytes]) -> None:
         """Encode words of letters only, WORDS_AT_ONCE in one text, and cut the ids after each word."""
@@ -69,15 +70,16 @@ class WordIds(dict):
                 self._add(group)
                 continue
             raw = ids.tobytes()
-            self.update(zip(group, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            self.known.update(zip(group, map(raw.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self) > self.limit:
-            self.clear()
+        known = self.known
+        if len(known) > self.limit:
+            known.clear()
         raws = [(t or "").encode("utf-8", "replace") for t in texts]
         words = [(r if b"<|" in r else r.lower()).split() for r in raws]
-        new, cut, plain, other = set().union(*words) - self.keys(), [], set(), set()
-        for word in new:
+        cut, plain, other = [], set(), set()
+        for word in set().union(*words).difference(known):
             core = word.rstrip(b".,!%$&#*")
             if core.isalpha() or core.decode().isalpha():
                 plain.add(core)
@@ -86,11 +88,11 @@ class WordIds(dict):
                     cut.append((word, core))
             else:
                 other.add(word)
-        self._add_plain(sorted(plain - self.keys()))
-        self._add(sorted(other - self.keys()))
+        self._add_plain(sorted(plain.difference(known)))
+        self._add(sorted(other.difference(known)))
         for word, core in cut:
-            self[word] = self[core] + self[word[len(core):]]
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+            known[word] = known[core] + known[word[len(core):]]
+        return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 @lru_cache(maxsize=1)
