@@ -196,8 +196,10 @@ def _settle(open_rows: DataFrame, roots: DataFrame, nodes: DataFrame, texts: Dat
     targets = members.select(
         "pivot", "doc_id", "root", F.lit(False).alias("is_probe"), every("probe_blocks").alias("probe_block"),
         block(2, "target_blocks").alias("target_block"))
-    return stored(probes.unionByName(targets).join(texts, "doc_id")
-                  .groupBy("pivot", "probe_block", "target_block")
+    # Comparing takes far longer than the few bytes suggest: a fixed count keeps the blocks from being merged into one task.
+    keys = ["pivot", "probe_block", "target_block"]
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(probes.unionByName(targets).join(texts, "doc_id").repartition(tasks, *keys).groupBy(*keys)
                   .applyInPandas(_block_links(percent), "a long, b long"), "links")
 
 
