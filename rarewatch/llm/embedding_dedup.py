@@ -170,13 +170,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
                            .select("label", "dimensions", "copies", "point", "at.*"), "grid")
     sequences = _sequences(placed_points)
     pairs = _near_sequences(sequences, eps)
-    sides = pairs.select("first", "second", F.explode(F.when(
+    group = ["label", "dimensions", "first", "second"]
+    sides = pairs.select(*group, F.explode(F.when(
         F.col("first") == F.col("second"), F.array(F.struct(F.lit(0).alias("side"), F.col("first").alias("sequence"))))
         .otherwise(F.array(F.struct(F.lit(0).alias("side"), F.col("first").alias("sequence")),
                            F.struct(F.lit(1).alias("side"), F.col("second").alias("sequence"))))).alias("s"))
-    found = stored(sides.select("first", "second", "s.*").join(sequences, "sequence")
-                   .select("first", "second", "side", "point", "copies", "unit", "lead", "cells")
-                   .groupBy("first", "second")
+    found = stored(sides.select(*group, "s.*").join(sequences, ["label", "dimensions", "sequence"])
+                   .select(*group, "side", "point", "copies", "unit", "lead", "cells")
+                   .groupBy(*group)
                    .applyInPandas(_joined(cosine), "point long, links long, other long"), "near")
 
     ties = found.where("other is not null").select("point", "other")
@@ -195,10 +196,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
 
 def _sequences(points: DataFrame) -> DataFrame:
-    """Number the points' sequences: runs of the grid order within one label and length.
+    """Number the points' sequences: runs of the grid order.
 
     Cells are dealt into sequences by range. A cell that holds more points than
-    a sequence is spread over several by the hash of the point.
+    a sequence is spread over several by the hash of the point. A number can
+    cover several labels and lengths, so only all three together name a sequence.
     """
     total = points.count()
     count = -(-total // SEQUENCE_POINTS) or 1
@@ -209,7 +211,7 @@ def _sequences(points: DataFrame) -> DataFrame:
 
 
 def _near_sequences(sequences: DataFrame, eps: float) -> DataFrame:
-    """Pairs of sequences, each with itself included, whose boxes come within ``eps``.
+    """Pairs of sequences of one label and length, each with itself included, whose boxes come within ``eps``.
 
     Sequences meet through the cells of the first direction that both touch or
     border on, so only neighbours are looked at.
@@ -226,4 +228,5 @@ def _near_sequences(sequences: DataFrame, eps: float) -> DataFrame:
               F.greatest(F.col("a.low0") - F.col("b.high0"), F.col("b.low0") - F.col("a.high0"), F.lit(0.0)) ** 2)
     near = (F.coalesce(gap, F.lit(0.0)) <= (eps + _SLACK) ** 2) & (F.col("a.sequence") <= F.col("b.sequence"))
     return (left.join(right, ["label", "dimensions", "cell"]).where(near)
-            .select(F.col("a.sequence").alias("first"), F.col("b.sequence").alias("second")).distinct())
+            .select("label", "dimensions", F.col("a.sequence").alias("first"), F.col("b.sequence").alias("second"))
+            .distinct())
