@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.llm import (embedding_dedup, fingerprints, line_dedup, minhash_dedup, mixing, packing, pii, quality,
-                            secret_scan, toxicity)
+from rarewatch.llm import (byte_bpe, embedding_dedup, fingerprints, line_dedup, minhash_dedup, mixing, packing, pii,
+                            quality, ranked_search, secret_scan, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,18 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pii.find_personal_data(docs, pii.fit_personal_data(docs))
     return found.select("doc_id", *(_count("base_personal", k) for k in pii.KINDS),
                         F.sha2(_spans("base_personal"), 256).alias("base_sha256"), _spans("personal").alias("spans"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), tokenizer)
+    decoded = byte_bpe.decode_ids(encoded, tokenizer)
+    return decoded.select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
