@@ -15,13 +15,13 @@ import json
 import struct
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BLOCK_CHARS = 1 << 20
 #: Runs of more bytes are merged with a queue of pairs instead of by looking at every pair again.
 SHORT_BYTES = 256
+#: Rows whose results are held at a time.
+ROWS_AT_ONCE = 256
 #: Pieces of text whose ids a worker remembers.
 KNOWN_PIECES = 1 << 19
 
@@ -225,21 +227,41 @@ def load_bpe(tokenizer_path: str) -> ByteBPE:
     return ByteBPE(tokenizer_path)
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
+def _with_columns(df: DataFrame, source: str, types: dict[str, str], values: Callable) -> DataFrame:
+    """Add columns that ``values`` works out from each row's ``source``, ROWS_AT_ONCE rows at a time."""
+    kept = [c for c in df.columns if c not in types]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                new = zip(*map(values, part.column("_source").to_pylist()))
+                columns = [pa.array(c, getattr(pa, types[name])()) for name, c in zip(types, new)]
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), *columns], [*kept, *types])
+
+    schema = df.select(*kept).schema
+    for name, kind in types.items():
+        schema = schema.add(name, kind)
+    return df.select(*kept, F.col(source).alias("_source")).mapInArrow(run, schema)
+
+
+def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", out: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add the token ids of every whole text, as little-endian unsigned 32-bit numbers.
 
     The ids are those of the tokenizer file's own library without special
     tokens added; an added token's string in a text gives that token. NULL and
-    empty texts have no ids. A column named ``out`` is replaced; all others
-    and all rows stay. Texts of any length are encoded, window by window.
+    empty texts have no ids. Texts of any length are encoded, window by window.
+    With ``decoded``, a column of that name gets the text that the ids decode
+    to, in the same pass. Columns of these names are replaced; all others and
+    all rows stay.
     """
-    @F.pandas_udf("binary")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def values(value: str | None) -> tuple:
         bpe = load_bpe(tokenizer_path)
-        for batch in texts:
-            yield pd.Series([b"".join(bpe.encode(t)) if t else b"" for t in batch], dtype=object)
+        ids = b"".join(bpe.encode(value or ""))
+        return (ids, "".join(bpe.decode(ids))) if decoded else (ids,)
 
-    return docs.withColumn(out, ids(F.col(text)))
+    return _with_columns(docs, text, {out: "binary"} | ({decoded: "string"} if decoded else {}), values)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -247,10 +269,5 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "token_ids",
 
     A column named ``out`` is replaced; all others and all rows stay.
     """
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = load_bpe(tokenizer_path)
-        for batch in batches:
-            yield pd.Series(["".join(bpe.decode(raw)) if raw else "" for raw in batch], dtype=object)
-
-    return encoded.withColumn(out, texts(F.col(ids)))
+    return _with_columns(encoded, ids, {out: "string"},
+                         lambda raw: ("".join(load_bpe(tokenizer_path).decode(raw or b"")),))

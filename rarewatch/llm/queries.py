@@ -100,9 +100,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), tokenizer)
-    decoded = byte_bpe.decode_ids(encoded, tokenizer)
-    return decoded.select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"),
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer,
+                                    decoded="decoded")
+    return encoded.select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

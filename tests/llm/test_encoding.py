@@ -72,4 +72,5 @@ def test_columns_and_odd_rows(spark, tokenizer_path):
     for df in (docs, docs.limit(0)):
         out = byte_bpe.decode_ids(byte_bpe.encode_texts(df, tokenizer_path), tokenizer_path)
         assert out.columns == ["doc_id", "text", "token_ids", "decoded"]
+        assert byte_bpe.encode_texts(df, tokenizer_path, decoded="decoded").collect() == out.collect()
         assert all(r["decoded"] == (r["text"] or "") for r in out.collect())
