@@ -11,9 +11,11 @@ weight ``total / (2 * class rows)`` so that the fit does not ignore it.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, NaiveBayes,
@@ -210,3 +212,54 @@ def run_search(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], labe
         results.append({"trial": t.trial, "algorithm": t.algorithm, "params": t.params,
                         "fit_seconds": time.monotonic() - started, "model": model, **metrics})
     return results
+
+
+def in_parallel(df: DataFrame, work: Callable, items: Sequence, parallelism: int = 4) -> list:
+    """``work(item)`` for every item, a few at a time, in the order of ``items``.
+
+    Fits on small tables wait for the driver more than for the executors, so
+    several of them share the cluster better than one after the other.
+    """
+    with ThreadPool(parallelism) as pool:
+        return pool.map(inheritable_thread_target(df.sparkSession)(work), items, chunksize=1)
+
+
+def by_recall(result: dict) -> tuple:
+    """Sort key of search results: best recall first, then best precision, then first tried."""
+    return tuple(-(-1.0 if result[m] is None else result[m]) for m in ("recall", "precision")) + (result["trial"],)
+
+
+def halving_search(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], label: str, key: str, evaluate,
+                   rounds: int = 3, timeout_minutes: float = 20.0) -> list[dict]:
+    """Try many settings on few rows, and the better half of them again on twice as many.
+
+    Successive halving (Jamieson and Talwalkar, 2016). The last round fits on
+    all of ``train``. Every round takes all rows of class 1, which are rare, and
+    a share of the others chosen by a hash of ``key``. ``evaluate(model, valid)``
+    returns validation metrics with ``recall`` and ``precision``. Returns one
+    result for each trial, from the last round it reached: those that got
+    furthest first, and among them the best recall. At least one fit always
+    completes; after the deadline no other one starts.
+    """
+    deadline, results, left = time.monotonic() + timeout_minutes * 60.0, {}, list(trials)
+    for last in range(rounds - 1, -1, -1):
+        chosen = (F.col(label) == 1) | (F.pmod(F.xxhash64(key), F.lit(2 ** last)) == 0)
+        rows = placed(train.where(chosen), key).persist()
+        try:
+            weighted = with_class_weights(rows, label)
+
+            def attempt(t: Trial) -> dict | None:
+                started = time.monotonic()
+                if started >= deadline and (results or t is not left[0]):
+                    return None
+                model = t.estimator.fit(weighted)
+                return {"trial": t.trial, "algorithm": t.algorithm, "params": t.params, "model": model,
+                        "round": rounds - last, "fit_seconds": time.monotonic() - started, **evaluate(model, valid)}
+
+            tried = [r for r in in_parallel(rows, attempt, left) if r]
+            results |= {r["trial"]: r for r in tried}
+        finally:
+            rows.unpersist()
+        best = {r["trial"] for r in sorted(tried, key=by_recall)[:(len(tried) + 1) // 2]}
+        left = [t for t in left if t.trial in best]
+    return sorted(results.values(), key=lambda r: (-r["round"], *by_recall(r)))

@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from rarewatch.functions.columns import DEFAULT_THRESHOLD
-from rarewatch.operators import features, metrics, training
+from rarewatch.functions.columns import DEFAULT_THRESHOLD, flag_expr
+from rarewatch.operators import features, metrics, scoring, training
+from rarewatch.operators.features import drop_features
 from rarewatch.operators.resample import oversample_minority
-from rarewatch.plans.schema import LABEL, STRONG_FEATURES, V_COLS
+from rarewatch.operators.small import settled
+from rarewatch.plans.schema import LABEL, STRONG_FEATURES, V_COLS, WEAK_FEATURES
 from rarewatch.session import fresh_location
-from rarewatch.sources.tables import load_table
+from rarewatch.sources.tables import load_table, overwrite_table, query_tables
 
 KEY = "txn_id"
 ALL_FEATURES = [*V_COLS, "Amount"]
 FOREST_FEATURES = ["Time", *STRONG_FEATURES, "Amount"]
+SCORING_FEATURES = [*STRONG_FEATURES, "Amount"]
+TRAINING_TABLE = "card_training_month"
 
 
 def card_txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,19 +157,16 @@ def search_fraud_classifier(spark: SparkSession, data_dir: str,
     """
     feats = FOREST_FEATURES
     rows = _split(spark, data_dir, feats).cache()
-    train = training.with_class_weights(training.placed(_role(rows, training.ROLE_TRAIN), KEY), LABEL)
+    # Placed and kept once for all trials.
+    placed = training.placed(_role(rows, training.ROLE_TRAIN), KEY).persist()
+    train = training.with_class_weights(placed, LABEL)
     valid = _role(rows, training.ROLE_VALID)
     results = training.run_search(train, valid, training.candidate_trials(feats, LABEL), LABEL,
                                   _evaluate, timeout_minutes)
 
-    def order(r):
-        return (-(r["recall"] if r["recall"] is not None else -1.0),
-                -(r["precision"] if r["precision"] is not None else -1.0), r["trial"])
-
-    ranked = sorted(results, key=order)
+    ranked = sorted(results, key=training.by_recall)
     best = ranked[0]
-    path = fresh_location(spark, "fraud_classifier")
-    best["model"].write().overwrite().save(path)
+    path = scoring.save_model(best["model"], fresh_location(spark, "fraud_classifier"), feats)
     test_metrics = _evaluate(best["model"], _role(rows, training.ROLE_TEST))
     out = []
     for rank, r in enumerate(ranked, start=1):
@@ -174,5 +175,44 @@ def search_fraud_classifier(spark: SparkSession, data_dir: str,
                     test_metrics["recall"] if rank == 1 else None,
                     test_metrics["precision"] if rank == 1 else None,
                     path if rank == 1 else None))
+    placed.unpersist()
     rows.unpersist()
     return spark.createDataFrame(out, SEARCH_SCHEMA)
+
+
+def _recall_on(model, valid: DataFrame) -> dict:
+    """Recall and precision of the fraud class in one pass."""
+    scored = training.positive_probability(model.transform(valid)).withColumn("_all", F.lit(0))
+    rates = metrics.with_rates(metrics.confusion_counts(scored, ["_all"], label=LABEL, score="probability",
+                                                        threshold=0.5)).first()
+    return {"recall": rates["recall"], "precision": rates["precision"]} if rates else {"recall": None, "precision": None}
+
+
+def train_search_winner(spark: SparkSession, data_dir: str, timeout_minutes: float = 20.0) -> tuple[str, list[dict]]:
+    """Store the training month, search it for the best fraud recall and save the winner.
+
+    Returns the saved model's path and the ranked trials. Folds 0 to 2 are
+    fitted on; the others judge.
+    """
+    overwrite_table(drop_features(load_table(spark, data_dir, "card_txn_train"), WEAK_FEATURES), TRAINING_TABLE,
+                    path=fresh_location(spark, TRAINING_TABLE))
+    stored_rows = query_tables(spark, f"SELECT * FROM {TRAINING_TABLE} WHERE {LABEL} IN (0, 1)")
+    rows = settled(training.model_rows(stored_rows, SCORING_FEATURES, LABEL, KEY))
+    ranked = training.halving_search(
+        _role(rows, training.ROLE_TRAIN), rows.where(F.col("role") != training.ROLE_TRAIN),
+        training.candidate_trials(SCORING_FEATURES, LABEL), LABEL, KEY, _recall_on, timeout_minutes=timeout_minutes)
+    path = scoring.save_model(ranked[0]["model"], fresh_location(spark, "fraud_winner"), SCORING_FEATURES)
+    return path, ranked
+
+
+def score_with_search_winner(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the week after the training month with the classifier that won the search on it.
+
+    One row per transaction; a missing feature value gives a NULL probability
+    and flag. A winner saved earlier is used when its path is given.
+    """
+    model = scoring.load_model(model_path or train_search_winner(spark, data_dir)[0])
+    txns = card_txn(spark, data_dir).dropDuplicates([KEY])
+    return scoring.score_complete_rows(txns, model).select(
+        KEY, F.col(LABEL).cast("int").alias(LABEL), "probability",
+        flag_expr("probability", DEFAULT_THRESHOLD).alias("flag"))

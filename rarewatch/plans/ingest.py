@@ -8,6 +8,8 @@ a failed write raises and leaves no partial table behind.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rarewatch.session import fresh_location
@@ -15,6 +17,9 @@ from rarewatch.sources.card_csv import classify_lines, good_rows, rejected_lines
 from rarewatch.sources.tables import load_table, overwrite_table
 
 
+_log = logging.getLogger(__name__)
+
+
 def load_csv_lines(lines: DataFrame, good_table: str, quarantine_table: str,
                    location_root: str | None = None) -> int:
     """Validate lines, write good rows and quarantined lines, return rows written.
@@ -30,7 +35,9 @@ def load_csv_lines(lines: DataFrame, good_table: str, quarantine_table: str,
                 else fresh_location(spark, quarantine_table))
     overwrite_table(good_rows(classified), good_table, path=good_path)
     overwrite_table(rejected_lines(classified), quarantine_table, path=bad_path)
-    return spark.read.table(good_table).count()
+    written = spark.read.table(good_table).count()
+    _log.info("%s: %d rows written", good_table, written)
+    return written
 
 
 def ingest_card_csv(spark: SparkSession, data_dir: str, table: str = "card_txn_ingested",

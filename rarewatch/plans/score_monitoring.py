@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarewatch.functions.columns import DEFAULT_THRESHOLD, band_expr, flag_expr, nan_to_null
+from rarewatch.functions.columns import DEFAULT_THRESHOLD, band_expr, digits_only, flag_expr, nan_to_null
 from rarewatch.operators import metrics, scores
 from rarewatch.operators.features import select_columns
 from rarewatch.plans.schema import BILL_FEATURES, BILL_KEYS, BILL_LABEL, BILL_LABEL_KEYS
@@ -153,3 +153,20 @@ def attach_bill_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per published day and model version: rows, mean score, flagged and unscored shares."""
     return scores.score_drift_by_day(score_runs(spark, data_dir), SCORE, "model_version")
+
+
+def daily_fraud_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published day, the holders with flagged bills, their cards and the amount at stake.
+
+    A bill counts once for each holder and day, however often it was flagged or
+    stored; it stays on the list, without an amount, when its row is missing.
+    """
+    flagged = (scores.published_rows(score_runs(spark, data_dir)).where(flag_expr(SCORE, DEFAULT_THRESHOLD) == 1)
+               .groupBy("run_date", digits_only("cpf_cnpj").alias("holder"), *BILL_LABEL_KEYS)
+               .agg(F.max(SCORE).alias("score")))
+    amounts = (load_table(spark, data_dir, "bill_snapshot").groupBy(*BILL_LABEL_KEYS)
+               .agg(F.max(nan_to_null("vlr_fatura")).alias("amount")))
+    return (flagged.join(amounts, BILL_LABEL_KEYS, "left").groupBy("run_date", "holder")
+            .agg(F.count_distinct("id_cartao").alias("n_cards"), F.count("*").alias("n_bills"),
+                 F.max("score").alias("max_score"), F.min("data_util_vencimento_fatura").alias("first_due"),
+                 F.sum("amount").alias("amount")))

@@ -15,7 +15,7 @@ from rarewatch.operators import scoring, training
 from rarewatch.plans.schema import LABEL, V_COLS
 from rarewatch.session import fresh_location
 from rarewatch.sources.tables import load_table
-from rarewatch.streaming import feed
+from rarewatch.streaming import dashboard, feed
 
 SCORE_FEATURES = [*V_COLS, "Amount"]
 
@@ -52,7 +52,7 @@ def train_feed_model(spark: SparkSession, data_dir: str) -> str:
         training.placed(rows.where(F.col("fold") <= 3), "txn_id"), LABEL)
     model = training.weighted_logistic(SCORE_FEATURES, LABEL, reg=0.001, standardize=True,
                                        max_iter=500, tol=1e-10).fit(train)
-    return scoring.save_model(model, fresh_location(spark, "feed_model"))
+    return scoring.save_model(model, fresh_location(spark, "feed_model"), SCORE_FEATURES)
 
 
 def score_txn_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -64,3 +64,13 @@ def score_txn_stream(spark: SparkSession, data_dir: str, model_path: str | None
     feed.run_to_end(feed.score_feed(stream, model, SCORE_FEATURES, f"{base}/table",
                                     f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/table")
+
+
+def fraud_dashboard_stream(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the feed as it arrives and keep hourly totals of all and of flagged transactions."""
+    model = scoring.load_model(model_path or train_feed_model(spark, data_dir))
+    base = fresh_location(spark, "fraud_dashboard")
+    stream = feed.read_feed(spark, _feed_path(data_dir), _feed_schema(spark, data_dir))
+    feed.run_to_end(dashboard.keep_hourly_totals(
+        scoring.score_complete_rows(stream, model), f"{base}/totals", f"{base}/checkpoint"))
+    return dashboard.read_totals(spark, f"{base}/totals")

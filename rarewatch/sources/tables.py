@@ -53,8 +53,14 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
                     path: str | None = None) -> None:
     """Create a table or replace all its rows with ``df``.
 
-    ``path`` makes it an external table at that location; write errors raise.
+    ``path`` makes a new table an external one at that location. A table that
+    has ``df``'s columns already is overwritten where it lies, so that no old
+    copy of its rows stays behind. Write errors raise.
     """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.read.table(name).dtypes == df.dtypes:
+        df.write.insertInto(name, overwrite=True)
+        return
     writer = df.write.format(fmt).mode("overwrite")
     if path is not None:
         writer = writer.option("path", path)
@@ -100,19 +106,21 @@ def replace_day(df: DataFrame, name: str, run_date: dt.date | str,
         spark.catalog.dropTempView(view)
 
 
-def publish_daily(df: DataFrame, name: str, run_date: dt.date | str,
-                  date_col: str = "run_date", path: str | None = None) -> int:
+def publish_daily(df: DataFrame, name: str, run_date: dt.date | str, date_col: str = "run_date",
+                  path: str | None = None, source: DataFrame | None = None) -> int:
     """Publish one day's rows into a table partitioned by ``date_col``.
 
     Empty input writes nothing and returns 0. When the table is missing it is
     created, partitioned by the run date; otherwise only the run date's
     partition is replaced. Returns the number of rows the day now holds.
-    ``df`` must not carry ``date_col``; it is set from ``run_date``.
+    ``df`` must not carry ``date_col``; it is set from ``run_date``. Where ``df``
+    has a row exactly when ``source`` has one, passing ``source`` answers
+    whether the input is empty without computing ``df`` twice.
     """
     from pyspark.sql import functions as F
 
     spark = df.sparkSession
-    if df.isEmpty():
+    if (df if source is None else source).isEmpty():
         return 0
     day = _date_literal(run_date)
     if spark.catalog.tableExists(name):

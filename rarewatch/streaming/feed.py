@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rarewatch.functions.columns import DEFAULT_THRESHOLD, usable
+from rarewatch.functions.columns import DEFAULT_THRESHOLD, flag_expr
+from rarewatch.operators.scoring import score_complete_rows
 
 
 def watch_path(path: str) -> str:
@@ -42,7 +42,8 @@ def read_feed(spark: SparkSession, path: str, schema: StructType,
     return reader.load(watch_path(path))
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def start_stream(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends when it has read what is there, or one that runs on."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -61,7 +62,7 @@ def copy_feed(stream: DataFrame, out_path: str, checkpoint: str,
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("arrival_date")
               .option("path", out_path))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def _first_arrivals(batch: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -110,7 +111,7 @@ def dedupe_first_arrival(stream: DataFrame, out_path: str, checkpoint: str, key:
 
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def score_feed(stream: DataFrame, model: PipelineModel, features: Sequence[str], out_path: str,
@@ -122,17 +123,11 @@ def score_feed(stream: DataFrame, model: PipelineModel, features: Sequence[str],
     is applied inside the stream's own plan, so the scores of a batch equal
     those of scoring the same rows at once.
     """
-    ok = F.lit(True)
-    for c in features:
-        ok = ok & usable(F.col(c))
-    scored = model.transform(stream.withColumn("_ok", ok))
-    p = F.when(F.col("_ok"), vector_to_array(F.col("probability"))[1])
-    out = scored.select(*keep, p.alias("probability")).withColumn(
-        "flag", F.when(F.col("probability").isNotNull(),
-                       (F.col("probability") >= F.lit(threshold)).cast("int")))
+    out = score_complete_rows(stream, model, features).select(
+        *keep, "probability", flag_expr("probability", threshold).alias("flag"))
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _start(writer, available_now)
+    return start_stream(writer, available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -9,7 +9,7 @@ import pytest
 
 from rarewatch.session import build_session
 
-TABLES = ["card_txn", "txn_feed", "bill_snapshot", "score_runs", "txn_csv_lines"]
+TABLES = ["card_txn", "txn_feed", "bill_snapshot", "score_runs", "txn_csv_lines", "card_txn_train"]
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ DAILY_COLUMNS = [*BILL_KEYS, *BILL_FEATURES, "probabilidade", "flag", "data_gera
 def test_saved_model_scores_identically(spark, sf01):
     rows = bill_scoring.bill_rows(spark, sf01)
     model = bill_scoring.fit_bill_model(rows)
-    path = scoring.save_model(model, f"{spark.conf.get('spark.checkpoint.dir')}/bill-model-test")
+    path = scoring.save_model(model, f"{spark.conf.get('spark.checkpoint.dir')}/bill-model-test", BILL_FEATURES)
     again = scoring.load_model(path)
     a = {tuple(r[:4]): r[4] for r in scoring.score_table(rows, model, BILL_FEATURES)
          .select(*BILL_KEYS, "probability").collect()}
@@ -77,3 +77,23 @@ def test_bill_model_ranks_frauds_first(spark, data_root):
     assert pos and neg
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     assert wins / (len(pos) * len(neg)) >= 0.70
+
+
+def test_backtest_ignores_later_months(spark, sf01, scratch_dir):
+    rows = spark.read.parquet(f"{sf01}/bill_snapshot.parquet").where("ano_mes_ref <= 202604")
+    changed = rows.withColumn("vlr_fatura", F.when(F.col("ano_mes_ref") == 202604, -9.0).otherwise(F.col("vlr_fatura")))
+    reports = []
+    for name, df in (("first", rows), ("changed", changed)):
+        df.write.parquet(f"{scratch_dir}/{name}/bill_snapshot.parquet")
+        report = bill_scoring.walk_forward_bill_backtest(spark, f"{scratch_dir}/{name}").orderBy("ano_mes_ref").collect()
+        reports.append(report)
+    known = rows.distinct().where("fraude in (0, 1)").groupBy("ano_mes_ref").count().orderBy("ano_mes_ref").collect()
+    counts = [r["count"] for r in known]
+    assert [(r["n_train"], r["n"]) for r in reports[0]] == [(sum(counts[:i]), counts[i]) for i in range(1, len(counts))]
+    assert [r["auc_roc"] for r in reports[0][:2]] == pytest.approx([r["auc_roc"] for r in reports[1][:2]])
+
+
+def test_backtest_of_months_without_fraud(spark, sf01, scratch_dir):
+    rows = spark.read.parquet(f"{sf01}/bill_snapshot.parquet").where("ano_mes_ref <= 202603 and fraude = 0")
+    rows.write.parquet(f"{scratch_dir}/bill_snapshot.parquet")
+    assert [r["auc_roc"] for r in bill_scoring.walk_forward_bill_backtest(spark, scratch_dir).collect()] == [None, None]

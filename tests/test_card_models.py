@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import math
+
 import numpy as np
 import pytest
 
@@ -156,3 +158,44 @@ def test_neighbours_with_a_hot_group_of_equal_rows(spark):
         d = np.sqrt(((v - v[i]) ** 2).sum(axis=1))
         want = [kk for _, kk in sorted((d[j], keys[j]) for j in range(len(keys)) if j != i)[:3]]
         assert [nb for _, nb in sorted(got[key])] == want, key
+
+
+@pytest.fixture(scope="module")
+def search_winner(spark, sf01):
+    return card_models.train_search_winner(spark, sf01)
+
+
+def test_search_in_rounds_keeps_the_better_half(search_winner):
+    _, ranked = search_winner
+    rounds = [r["round"] for r in ranked]
+    assert len(ranked) == 9 and rounds == sorted(rounds, reverse=True)
+    assert [rounds.count(r) for r in (3, 2, 1)] == [3, 2, 4]
+    assert ranked[0]["recall"] == max(r["recall"] for r in ranked if r["round"] == 3)
+
+
+def test_saved_winner_scores_each_transaction_once(spark, sf01, search_winner):
+    rows = card_models.score_with_search_winner(spark, sf01, model_path=search_winner[0]).collect()
+    txns = card_models.card_txn(spark, sf01)
+    assert len(rows) == len({r["txn_id"] for r in rows}) == txns.select("txn_id").distinct().count()
+    missing = {r["txn_id"] for r in txns.collect() if any(r[c] is None or math.isnan(r[c])
+                                                          for c in card_models.SCORING_FEATURES)}
+    assert {r["txn_id"] for r in rows if r["probability"] is None} == missing
+    assert all(r["flag"] == (None if r["probability"] is None else int(r["probability"] >= 0.9)) for r in rows)
+
+
+def test_saved_model_lists_its_features_and_misses_none(spark, sf01, search_winner):
+    from rarewatch.operators import scoring
+    model = scoring.load_model(search_winner[0])
+    assert scoring.model_features(model) == card_models.SCORING_FEATURES
+    with pytest.raises(ValueError, match="V14"):
+        scoring.score_complete_rows(card_models.card_txn(spark, sf01).drop("V14"), model)
+    with pytest.raises(ValueError, match="V14"):
+        model.transform(card_models.card_txn(spark, sf01).drop("V14"))
+
+
+def test_overwritten_table_leaves_one_copy(spark, scratch_dir):
+    import os
+    from rarewatch.sources.tables import overwrite_table
+    for n in (3, 5):
+        overwrite_table(spark.range(n), "rows_kept_once", path=os.path.join(scratch_dir, str(n)))
+    assert spark.table("rows_kept_once").count() == 5 and os.listdir(scratch_dir) == ["3"]
