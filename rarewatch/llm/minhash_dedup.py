@@ -125,23 +125,29 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int)
                    & (differ <= allowed)).select("a", "b").distinct())
     near = stored(near, "candidates")
     text = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    joined = near.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+    # The few pairs go to the texts. Each text then moves once for each pivot it is compared with, and
+    # a pivot's text once, whatever the number of its pairs.
+    pivots = text("b").join(near.select("b").distinct(), "b", "left_semi")
+    joined = text("a").join(near, "a").join(pivots, "b").select("a", "b", "text_a", "text_b")
     return stored(joined.mapInArrow(_verified(percent), "a long, b long"), "links")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one of the ``ids``.
 
-    A bitmap of fixed size, one bit per hash of an id, first drops most other
-    texts where they are read, so that they are not shuffled.
+    While the ids are few enough for a bitmap of fixed size, one bit per hash of
+    an id drops nearly all other texts where they are read, and nothing is
+    shuffled; the few that stay by chance meet no pair. More ids are joined.
     """
+    if ids.count() > FILTER_BITS // 16:
+        return docs.join(ids, "doc_id", "left_semi")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
     bitmap = (ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word"))
               .agg(F.bit_or(bit).alias("bits")))
     return (docs.withColumn("slot", slot).withColumn("word", F.expr("slot div 64"))
             .join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-            .select(*docs.columns).join(ids, "doc_id", "left_semi"))
+            .select(*docs.columns))
 
 
 def _block_links(percent: int):
@@ -229,7 +235,6 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     marked = stored(filled.join(first, same).withColumn("bands", F.when(is_first, F.col("bands"))), "nodes")
     links = marked.where(~is_first).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     nodes = marked.where(is_first)
-    total = nodes.count()
 
     members = nodes.select("doc_id", F.explode("bands").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"),
