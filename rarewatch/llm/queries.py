@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
                         F.col("mix_target").alias("target"),
                         (F.col("mix_size") * F.col("mix_repeats")).alias("taken"),
-                        F.col("mix_shard").alias("shard"))
+                        F.col("mix_shards").alias("shards"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
