@@ -36,9 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their target weights, shuffled by shard."""
-    mixed = mixing.mix_sources(docs).where("mix_repeats > 0")
-    return (mixed.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_repeats")))
-            .repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_copy"))
+    mixed = mixing.mix_sources(docs).select(*docs.columns, F.posexplode("mix_shards").alias("mix_copy", "mix_shard"))
+    return (mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", F.xxhash64("doc_id", "mix_copy"))
             .select(*docs.columns))
 
 
