@@ -9,10 +9,12 @@ last sequence against packing everything in one place.
 
 from __future__ import annotations
 
+import heapq
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -27,10 +29,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Tokens that one task packs: about 16,000 sequences.
 GROUP_TOKENS = 1 << 25
-#: Passes of the local search over the underfull bins; it ends earlier when none improves.
-SEARCH_PASSES = 8
-#: Bins that each pass tries to empty.
-DONORS = 8
 TEXTS_AT_ONCE = 256
 WORDS_AT_ONCE = 200
 
@@ -163,53 +161,96 @@ def _best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(donor: list[int], other: list[int], free: int, sizes: list[int]) -> bool:
-    """Make ``other`` fuller at the cost of ``donor`` by the best single exchange.
+class _Search:
+    """Local search that empties bins by exchanging documents between underfull ones.
 
-    Moves a document, or swaps one or two of the donor's for one of the other
-    bin. The fuller bin gains what the emptier loses, so the sum of squared
-    fills grows with every exchange and the search must end.
+    ``places`` lists what a bin could take: a document of up to its free space,
+    or a larger one if one of its own leaves in return. Places are found by that
+    largest size; those of a bin that has changed since are skipped.
     """
-    best, chosen = 0, None
-    singles = [(sizes[i], (i,)) for i in donor]
-    pairs = [(sizes[i] + sizes[j], (i, j)) for k, i in enumerate(donor) for j in donor[k + 1:]]
-    for back_size, back in [(0, ()), *((sizes[i], (i,)) for i in other)]:
-        for size, out in singles + pairs if back else singles:
-            if best < size - back_size <= free:
-                best, chosen = size - back_size, (out, back)
-    if chosen is None:
-        return False
-    out, back = chosen
-    donor[:] = [i for i in donor if i not in out] + list(back)
-    other[:] = [i for i in other if i not in back] + list(out)
-    return True
+
+    def __init__(self, bins: list[list[int]], sizes: list[int], capacity: int) -> None:
+        self.bins, self.sizes, self.capacity = bins, sizes, capacity
+        self.fill = [sum(sizes[i] for i in b) for b in bins]
+        self.version = [0] * len(bins)
+        self.places: list[list[tuple[int, int, int, int]]] = [[] for _ in range(capacity + 1)]
+        self.present = 0
+        for bin_id in range(len(bins)):
+            self._offer(bin_id)
+
+    def _offer(self, bin_id: int) -> None:
+        free = self.capacity - self.fill[bin_id]
+        if free:
+            for i in (-1, *self.bins[bin_id]):
+                back = self.sizes[i] if i >= 0 else 0
+                heapq.heappush(self.places[free + back], (back, bin_id, self.version[bin_id], i))
+                self.present |= 1 << (free + back)
+
+    def _tightest(self, size: int, slack: int) -> tuple[int, tuple[int, int, int, int]] | None:
+        """The place that ``size`` fills best, if it leaves less than ``slack`` free, and what it leaves."""
+        room = size
+        while fitting := self.present >> room:
+            room += (fitting & -fitting).bit_length() - 1
+            if room - size >= slack:
+                return None
+            places = self.places[room]
+            while places and self.version[places[0][1]] != places[0][2]:
+                heapq.heappop(places)
+            if not places:
+                self.present &= ~(1 << room)
+            elif places[0][0] < size:
+                return room - size, places[0]
+            room += 1
+        return None
+
+    def empty(self, donor: int) -> bool:
+        """Hand on the donor's documents, one or two for at most one in return; True if none is left.
+
+        Every exchange makes a fuller bin fuller at the donor's cost, so the
+        sum of squared fills grows and the search must end.
+        """
+        sizes, fill = self.sizes, self.fill
+        self.version[donor] += 1
+        while members := self.bins[donor]:
+            slack, chosen = self.capacity + 1, None
+            for out in chain(combinations(members, 1), combinations(members, 2)):
+                size = sum(sizes[i] for i in out)
+                found = self._tightest(size, slack)
+                if found and fill[found[1][1]] + size - found[1][0] > fill[donor]:
+                    slack, chosen = found[0], (out, size, found[1])
+            if chosen is None:
+                self._offer(donor)
+                return False
+            out, size, (back_size, other, _, back) = chosen
+            returned = [back] if back >= 0 else []
+            self.bins[donor] = [i for i in members if i not in out] + returned
+            self.bins[other] = [i for i in self.bins[other] if i != back] + list(out)
+            fill[donor] -= size - back_size
+            fill[other] += size - back_size
+            self.version[other] += 1
+            self._offer(other)
+        return True
 
 
 def pack(sizes: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:
     """Distribute ``sizes`` over few bins of ``capacity``; returns positions by bin.
 
-    The local search takes the DONORS emptiest bins in turn and exchanges their
-    documents with fuller ones, fullest first, until bins empty or nothing helps.
+    After best fit, every underfull bin in turn, emptiest first, tries to hand
+    its documents to others. This goes on until a whole turn empties no bin, or
+    no fewer bins could hold the sizes.
     """
     bins = _best_fit(sizes, capacity)
-    fill = lambda b: sum(sizes[i] for i in b)
-    full = [b for b in bins if fill(b) == capacity]
-    loose = [b for b in bins if fill(b) < capacity]
-    least = -(-sum(map(fill, loose)) // capacity)
-    for _ in range(SEARCH_PASSES):
-        if len(loose) <= least:
-            break
-        loose.sort(key=fill)
-        improved = False
-        for at, donor in enumerate(loose[:DONORS]):
-            for other in reversed(loose[at + 1:]):
-                while (donor and fill(donor) <= fill(other) < capacity
-                       and _exchange(donor, other, capacity - fill(other), sizes)):
-                    improved = True
-        loose = [b for b in loose if b]
-        if not improved:
-            break
-    return full + loose
+    least = -(-sum(sizes) // capacity)
+    if len(bins) == least:
+        return bins
+    search, count, before = _Search(bins, sizes, capacity), len(bins), None
+    while least < count != before:
+        before = count
+        underfull = [b for b, fill in enumerate(search.fill) if 0 < fill < capacity]
+        for donor in sorted(underfull, key=search.fill.__getitem__):
+            if count > least and search.empty(donor):
+                count -= 1
+    return [b for b in bins if b]
 
 
 def _packed(capacity: int):
