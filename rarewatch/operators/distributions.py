@@ -16,6 +16,10 @@ from rarewatch.functions.columns import usable
 from rarewatch.operators.small import settled
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
+#: With these, a series is within 1e-12 of the kernel's peak at any distance.
+CELLS_PER_BANDWIDTH, SERIES_TERMS = 2, 16
+#: Bandwidths beyond which a kernel, below 1e-31 of its peak, counts as zero.
+KERNEL_REACH = 12.0
 
 
 def _class_values(df: DataFrame, value_col: str, label: str) -> DataFrame:
@@ -92,28 +96,50 @@ def _grid(stats: DataFrame, label: str, points: int) -> DataFrame:
     return g.withColumn("x", F.col("a") + F.col("grid_index") * step)
 
 
+def _cell_terms(cells: DataFrame, stats: DataFrame, label: str) -> DataFrame:
+    """Series terms of all values of a cell together: ``(feature, label, cell, m_0, m_1, ...)``.
+
+    With a value ``u`` bandwidths from its cell's centre and a point ``y`` from
+    it, the kernel is ``exp(-y*y/2) * sum(y**k * exp(-u*u/2) * u**k / k!)``.
+    The terms in ``u`` don't depend on the point, so they add up over a cell.
+    """
+    t = (F.col("v") - F.col("a")) / F.col("h") * F.lit(CELLS_PER_BANDWIDTH)
+    placed = (cells.join(stats.select("feature", label, "a", "h"), on=["feature", label])
+              .select("feature", label, t.alias("t"))
+              .select("feature", label, F.floor("t").alias("cell"),
+                      ((F.col("t") - F.floor("t") - 0.5) / F.lit(CELLS_PER_BANDWIDTH)).alias("u")))
+    term, terms = F.exp(F.lit(-0.5) * F.col("u") * F.col("u")), []
+    for k in range(SERIES_TERMS):
+        terms.append(F.sum(term).alias(f"m_{k}"))
+        term = term * F.col("u") / F.lit(float(k + 1))
+    return placed.groupBy("feature", label, "cell").agg(*terms)
+
+
 def feature_densities(df: DataFrame, features: dict, label: str, bw_adjust: float = 0.5,
                       cut: float = 3.0, points: int = 200) -> DataFrame:
-    """Exact Gaussian kernel density per feature and class on an even grid.
+    """Gaussian kernel density per feature and class on an even grid, exact to nine digits of its peak.
 
     ``features`` maps output names to column expressions. Bandwidth is
     ``bw_adjust * s * n ** (-1/5)`` (Scott's rule); the grid runs from
     ``min - cut * h`` to ``max + cut * h``. Groups with fewer than two values
-    or no spread give no rows. Equal values are counted together first, then
-    each value meets its group's broadcast grid and the kernel sums are
-    aggregated partially in the same stage, so only grid-sized partial sums are
-    shuffled. Returns ``(feature, label, grid_index, x, density)``.
+    or no spread give no rows. Returns ``(feature, label, grid_index, x, density)``.
+
+    This is a fast Gauss transform: values are summed into cells of half a
+    bandwidth, a few series terms for each, while they are scanned. Only these
+    sums are shuffled and meet the grid, so neither step grows with the rows.
     """
     cells = _long_cells(df, features, label)
-    weighted = cells.groupBy("feature", label, "v").agg(F.count(F.lit(1)).alias("w"))
     stats = settled(_bandwidths(cells, label, bw_adjust, cut))
-    grid = settled(_grid(stats, label, points))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    sums = (weighted.join(grid.select("feature", label, "grid_index", "x", "h"),
-                          on=["feature", label])
-            .groupBy("feature", label, "grid_index")
-            .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k")))
-    return (grid.join(sums, on=["feature", label, "grid_index"])
+    terms = settled(_cell_terms(cells, stats, label))
+    grid = _grid(stats, label, points)
+    centre = F.col("a") + (F.col("cell") + 0.5) * F.col("h") / F.lit(CELLS_PER_BANDWIDTH)
+    series = F.col(f"m_{SERIES_TERMS - 1}")
+    for k in reversed(range(SERIES_TERMS - 1)):
+        series = series * F.col("y") + F.col(f"m_{k}")
+    kernel = F.when(F.abs("y") <= KERNEL_REACH, F.exp(F.lit(-0.5) * F.col("y") * F.col("y")) * series).otherwise(0.0)
+    return (terms.join(grid, on=["feature", label])
+            .withColumn("y", (F.col("x") - centre) / F.col("h"))
+            .groupBy("feature", label, "grid_index", "x", "n", "h").agg(F.sum(kernel).alias("k"))
             .select("feature", label, F.col("grid_index").cast("int").alias("grid_index"), "x",
                     (F.col("k") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))).alias("density")))
 

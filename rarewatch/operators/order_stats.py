@@ -1,7 +1,9 @@
 """Exact and approximate order statistics without whole groups in one task.
 
-Exact quantiles and Kolmogorov-Smirnov distances need each value's rank within
-its group. A window ``partitionBy(group).orderBy(value)`` would send a whole
+Exact quantiles need only the values around a few ranks:
+:func:`exact_quantiles` closes in on them by counting, without any sort.
+
+Kolmogorov-Smirnov distances need each value's rank within its group. A window ``partitionBy(group).orderBy(value)`` would send a whole
 group -- nearly the whole table for the majority class -- to a single task.
 Instead :func:`running_totals` computes ranks as a distributed prefix sum:
 
@@ -24,7 +26,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -33,6 +35,10 @@ from rarewatch.operators.small import settled
 from rarewatch.session import reliable_checkpoint
 
 _PID = "_part"
+#: A quantile is looked up once at most this many values lie between its bounds.
+FEW_VALUES = 100_000
+#: Steps of the sketch that narrows a quantile's bounds.
+SKETCH_STEPS = 1000
 
 
 def _local_running(group_cols: list[str], value_col: str, count_cols: list[str]):
@@ -114,49 +120,95 @@ def running_totals(counts: DataFrame, group_cols: Sequence[str], value_col: str,
 
 # ---------------------------------------------------------------- quantiles
 
+def _between(values: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Values ``(g, v)`` with every bounds of their group that they lie strictly between."""
+    above = F.col("lo").isNull() | (F.col("v") > F.col("lo"))
+    under = F.col("hi").isNull() | (F.col("v") < F.col("hi"))
+    return values.join(bounds, on="g").where(above & under)
+
+
+def _narrowed(values: DataFrame, bounds: DataFrame, few: int) -> DataFrame:
+    """``bounds`` moved closer to the quantile's ranks, by a sketch of the values between them.
+
+    The values are then counted exactly. Bounds that would miss a rank are not
+    moved, and a quantile whose bounds cannot move is no longer ``open``.
+    """
+    waiting = bounds.where("open")
+    cuts = _between(values, waiting).groupBy("g", "qi").agg(F.percentile_approx(
+        "v", [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)], 10 * SKETCH_STEPS).alias("cuts"))
+
+    def step(rank: str) -> Column:
+        return (F.col(rank) - F.col("upto")) / F.col("between") * SKETCH_STEPS
+
+    low, high = F.floor(step("first")).cast("int") - 1, F.ceil(step("last")).cast("int") + 1
+    moved = waiting.join(cuts, on=["g", "qi"]).withColumns({
+        "new_lo": F.when(low >= 0, F.get("cuts", low)).otherwise(F.col("lo")),
+        "new_hi": F.when(high <= SKETCH_STEPS, F.get("cuts", high)).otherwise(F.col("hi"))}).drop("cuts")
+    moved = settled(moved)
+    v, new_lo, new_hi = F.col("v"), F.col("new_lo"), F.col("new_hi")
+    counts = _between(values, moved).groupBy("g", "qi").agg(
+        F.count_if(v < new_lo).alias("under_lo"), F.count_if(v <= new_lo).alias("upto_lo"),
+        F.count_if(v < new_hi).alias("under_hi"), F.count_if(v <= new_hi).alias("upto_hi"))
+    right = ((new_lo.eqNullSafe(F.col("lo")) | (F.col("upto") + F.col("under_lo") <= F.col("first")))
+             & (new_hi.eqNullSafe(F.col("hi")) | (F.col("upto") + F.col("upto_hi") > F.col("last"))))
+    under_hi = F.when(new_hi.isNull(), F.col("between")).otherwise(F.col("under_hi"))
+    left = F.greatest(under_hi - F.col("upto_lo"), F.lit(0))
+    moved = moved.join(counts, on=["g", "qi"]).select(
+        "g", "n", "qi", "pos", "first", "last",
+        F.when(right, new_lo).otherwise(F.col("lo")).alias("lo"),
+        F.when(right, new_hi).otherwise(F.col("hi")).alias("hi"),
+        F.when(right, F.col("upto") + F.col("upto_lo")).otherwise(F.col("upto")).alias("upto"),
+        F.when(right, left).otherwise(F.col("between")).alias("between"),
+        (right & (left > few) & (left < F.col("between"))).alias("open"))
+    return settled(bounds.where("not open").unionByName(moved))
+
+
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], few: int = FEW_VALUES) -> DataFrame:
     """Linearly interpolated quantiles per group: ``(group..., n, q_0, q_1, ...)``.
 
     The p-quantile sits at 0-based position ``(n - 1) * p`` of the sorted
     values, interpolating between the two neighbouring order statistics.
-    NULL and NaN values are skipped. Both neighbours of every quantile are
-    fetched in one join against the ranked value counts.
+    NULL and NaN values are skipped. At least one grouping column is needed.
+
+    The table is never sorted. Bounds around every quantile are narrowed by
+    counting until at most ``few`` values lie between them, each time to under
+    a hundredth of those before; only these last values are shuffled.
     """
-    group_cols = list(group_cols)
-    values = df.where(usable(value_col)).select(*group_cols, F.col(value_col).cast("double").alias("v"))
-    counts = values.groupBy(*group_cols, "v").agg(F.count(F.lit(1)).alias("c"))
-    ranked = running_totals(counts, group_cols, "v", ["c"])
-    sizes = counts.groupBy(*group_cols).agg(F.sum("c").alias("n"))
+    values = df.where(usable(value_col)).select(F.struct(*group_cols).alias("g"),
+                                                F.col(value_col).cast("double").alias("v"))
     want = F.explode(F.array(*[F.struct(F.lit(i).alias("qi"), F.lit(float(p)).alias("p"))
                                for i, p in enumerate(probs)])).alias("t")
-    targets = sizes.select(*group_cols, "n", want).select(
-        *group_cols, "n", "t.qi", ((F.col("n") - 1) * F.col("t.p")).alias("pos"))
-    ends = F.explode(F.array(
-        F.struct(F.lit("lo").alias("end"), F.floor("pos").cast("long").alias("k")),
-        F.struct(F.lit("hi").alias("end"),
-                 F.least(F.ceil("pos").cast("long"), F.col("n") - 1).alias("k")))).alias("e")
-    targets = targets.select(*group_cols, "n", "qi", "pos", ends).select(
-        *group_cols, "n", "qi", "pos", "e.end", "e.k")
-    # One row per group, quantile and end: bounded by groups x 2 x len(probs).
-    targets = settled(targets)
-    # A value covers 0-based ranks [cum_c - c, cum_c - 1].
-    start = F.col("r.cum_c") - F.col("r.c")
-    hits = ranked.alias("r").join(
-        targets.alias("t"),
-        on=[F.col(f"r.{g}").eqNullSafe(F.col(f"t.{g}")) for g in group_cols]
-        + [(start <= F.col("t.k")) & (F.col("t.k") < F.col("r.cum_c"))])
-    hits = hits.select(*[F.col(f"t.{g}").alias(g) for g in group_cols], "t.n", "t.qi", "t.pos",
-                       "t.end", F.col("r.v").alias("v"))
-    both = hits.groupBy(*group_cols, "n", "qi", "pos").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("end") == "hi", F.col("v"))).alias("v_hi"))
-    frac = F.col("pos") - F.floor("pos")
-    q = both.select(*group_cols, "n", "qi",
-                    (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    return (q.groupBy(*group_cols, "n").pivot("qi", list(range(len(probs))))
-            .agg(F.first("q"))
-            .select(*group_cols, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))]))
+    nothing = F.lit(None).cast("double")
+    bounds = (values.groupBy("g").agg(F.count("*").alias("n")).select("g", "n", want)
+              .select("g", "n", "t.qi", ((F.col("n") - 1) * F.col("t.p")).alias("pos"))
+              .select("*", F.floor("pos").alias("first"), F.least(F.ceil("pos"), F.col("n") - 1).alias("last"),
+                      nothing.alias("lo"), nothing.alias("hi"), F.lit(0).cast("long").alias("upto"),
+                      F.col("n").alias("between"), (F.col("n") > few).alias("open")))
+    bounds = settled(bounds)
+    while not bounds.where("open").isEmpty():
+        bounds = _narrowed(values, bounds, few)
+
+    counted = _between(values, bounds).groupBy("g", "qi", "v", "first", "last", "upto").agg(F.count("*").alias("c"))
+    in_order = Window.partitionBy("g", "qi").orderBy("v")
+    end = F.col("upto") + F.sum("c").over(in_order)
+    ranked = counted.select("g", "qi", "v", "first", "last", (end - F.col("c")).alias("start"), end.alias("end"))
+
+    def holds(rank: str) -> Column:
+        return F.max(F.when((F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("end")), F.col("v")))
+
+    found = ranked.groupBy("g", "qi").agg(holds("first").alias("at_first"), holds("last").alias("at_last"))
+
+    def value(rank: str) -> Column:
+        return (F.when(F.col(rank) < F.col("upto"), F.col("lo"))
+                .when(F.col(rank) >= F.col("upto") + F.col("between"), F.col("hi")).otherwise(F.col(f"at_{rank}")))
+
+    share = F.col("pos") - F.col("first")
+    q = (bounds.join(found, on=["g", "qi"], how="left")
+         .select("g", "n", "qi", (value("first") + share * (value("last") - value("first"))).alias("q")))
+    return (q.groupBy("g", "n").agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q_{i}")
+                                      for i in range(len(probs))])
+            .select("g.*", "n", *[f"q_{i}" for i in range(len(probs))]))
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

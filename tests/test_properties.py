@@ -43,6 +43,32 @@ def test_exact_quantiles_match_numpy(spark, rows, parts):
         assert [got[g][f"q_{i}"] for i in range(3)] == pytest.approx(list(want))
 
 
+@pytest.mark.parametrize("shape", ["even", "heavy tail", "half equal", "two values"])
+def test_exact_quantiles_by_narrowing_bounds(spark, shape):
+    rng = np.random.default_rng(5)
+    vs = {"even": rng.random(20_001), "heavy tail": np.exp(6 * rng.standard_normal(20_000)),
+          "half equal": np.where(rng.random(20_000) < 0.5, 0.25, rng.random(20_000)),
+          "two values": np.repeat([1.0, 2.0], 10_000)}[shape]
+    df = spark.createDataFrame([(None, float(v)) for v in vs] + [(1, 3.0), (1, None), (1, float("nan"))],
+                               "g int, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {r["g"]: r for r in order_stats.exact_quantiles(df, ["g"], "v", probs, few=50).collect()}
+    assert [got[None][f"q_{i}"] for i in range(6)] == pytest.approx(list(np.quantile(vs, probs)), rel=1e-12)
+    assert got[1]["n"] == 1 and got[1]["q_0"] == got[1]["q_5"] == 3.0
+
+
+def test_densities_equal_the_sum_over_all_values(spark):
+    rng = np.random.default_rng(6)
+    vs = np.concatenate([rng.standard_normal(3000), 40 + 0.01 * rng.standard_normal(50), [300.0]])
+    df = spark.createDataFrame([(0, float(v)) for v in vs], "Class int, x double").repartition(4)
+    rows = distributions.feature_densities(df, {"x": F.col("x")}, "Class").orderBy("grid_index").collect()
+    h = 0.5 * vs.std(ddof=1) * len(vs) ** -0.2
+    x = np.linspace(vs.min() - 3 * h, vs.max() + 3 * h, 200)
+    want = np.exp(-0.5 * ((x[:, None] - vs) / h) ** 2).sum(axis=1) / (len(vs) * h * np.sqrt(2 * np.pi))
+    assert [r["x"] for r in rows] == pytest.approx(list(x))
+    assert np.abs(np.array([r["density"] for r in rows]) - want).max() <= 1e-9 * want.max()
+
+
 @SETTINGS
 @given(rows=values)
 def test_histogram_counts_sum_to_class_rows(spark, rows):
