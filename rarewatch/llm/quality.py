@@ -7,9 +7,10 @@ of any number of steps are learned from together, and selection can use the
 expected grade or the chance of reaching a given grade.
 
 The features are the shares of words of each shape (small letters, capitals,
-digits and marks, whatever the letters) and of each ending of a shape. They
-tell running prose from shouting, tables and text with symbols strewn in, in
-any language.
+digits and marks, whatever the letters) and of each ending of a shape, and, at
+a lower weight, of each word itself. Shapes tell running prose from shouting,
+tables and text with symbols strewn in, in any language; words let ratings
+teach wording.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarewatch.llm.text import SHAPE, range_hash, word_blocks
+from rarewatch.llm.text import LOWER, SHAPE, range_hash, word_blocks
 
 FEATURE_BITS = 14
+#: What a word itself counts against each of its shape's endings.
+WORDING_WEIGHT = 0.25
 #: Rated documents that a fit uses at most, chosen by the hash of their id.
 FIT_ROWS = 6000
 _EPOCHS, _RATE, _DECAY = 300, 0.1, 1e-5
@@ -34,11 +37,13 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashed feature indices of a text and their values; the values' squares sum to 1."""
     counts = np.zeros(1 << FEATURE_BITS)
     for words in word_blocks(text):
-        sums = words.running(SHAPE)
-        for kind, length in enumerate((1, 2, 4, 8)):
-            hashed = range_hash(sums, np.maximum(words.starts, words.ends - length), words.ends)
+        shapes = words.running(SHAPE)
+        parts = [(range_hash(shapes, np.maximum(words.starts, words.ends - length), words.ends), 1.0)
+                 for length in (1, 2, 4, 8)]
+        parts.append((range_hash(words.running(LOWER), words.starts, words.ends), WORDING_WEIGHT))
+        for kind, (hashed, weight) in enumerate(parts):
             place = (hashed + np.uint64(kind * 0x9E3779B9)) >> np.uint64(64 - FEATURE_BITS)
-            counts += np.bincount(place.astype(np.int64), minlength=len(counts))
+            counts += weight * np.bincount(place.astype(np.int64), minlength=len(counts))
     index = np.flatnonzero(counts)
     values = np.sqrt(counts[index])
     return index, values / max(np.linalg.norm(values), 1e-12)
