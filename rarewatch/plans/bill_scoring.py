@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarewatch.operators import metrics, scoring, training
+from rarewatch.operators.explanation import explained, typical_values
 from rarewatch.operators.small import settled
 from rarewatch.plans.schema import (BILL_CATEGORIES, BILL_FEATURES, BILL_KEYS, BILL_LABEL,
                                     BILL_NUMERIC)
@@ -120,3 +121,12 @@ def walk_forward_bill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = reduce(DataFrame.unionByName, training.in_parallel(rows, scored, judgeable))
     areas = metrics.ranking_metrics(judged, ["ano_mes_ref"], label=BILL_LABEL, score="probability")
     return counts.join(areas.select("ano_mes_ref", "auc_roc"), "ano_mes_ref", "left")
+
+
+def explain_bill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the bills of the newest months and name the three features that raised each score most."""
+    rows = settled(bill_rows(spark, data_dir))
+    learned = (F.col("ano_mes_ref") <= TRAIN_UNTIL_MONTH) & F.col(BILL_LABEL).isNotNull()
+    typical = typical_values(rows.where(learned), BILL_NUMERIC, BILL_CATEGORIES)
+    why = explained(rows.where(F.col("ano_mes_ref") > TRAIN_UNTIL_MONTH), fit_bill_model(rows), typical)
+    return why.drop(*BILL_FEATURES)

@@ -7,17 +7,23 @@ estimate recall by cross-validation, and rebalance the training rows.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from rarewatch.functions.columns import DEFAULT_THRESHOLD, flag_expr
 from rarewatch.operators import features, metrics, scoring, training
+from rarewatch.operators.anomaly import complete
 from rarewatch.operators.features import drop_features
 from rarewatch.operators.resample import oversample_minority
 from rarewatch.operators.small import settled
 from rarewatch.plans.schema import LABEL, STRONG_FEATURES, V_COLS, WEAK_FEATURES
 from rarewatch.session import fresh_location
+from rarewatch.sources.registry import mark_production, production_model
 from rarewatch.sources.tables import load_table, overwrite_table, query_tables
 
 KEY = "txn_id"
@@ -25,6 +31,12 @@ ALL_FEATURES = [*V_COLS, "Amount"]
 FOREST_FEATURES = ["Time", *STRONG_FEATURES, "Amount"]
 SCORING_FEATURES = [*STRONG_FEATURES, "Amount"]
 TRAINING_TABLE = "card_training_month"
+#: Transactions up to here (five days) can retrain the model; later ones judge it.
+RETRAIN_UNTIL = 5 * 86_400
+#: What the production mark of the card model is filed under.
+CARD_FRAUD = "card_fraud"
+
+_log = logging.getLogger(__name__)
 
 
 def card_txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,3 +228,64 @@ def score_with_search_winner(spark: SparkSession, data_dir: str, model_path: str
     return scoring.score_complete_rows(txns, model).select(
         KEY, F.col(LABEL).cast("int").alias(LABEL), "probability",
         flag_expr("probability", DEFAULT_THRESHOLD).alias("flag"))
+
+
+def labelled_once(txns: DataFrame) -> DataFrame:
+    """Each transaction once, if it has a class, a time and every scoring feature."""
+    return txns.where(F.col(LABEL).isin(0, 1) & complete(["Time", *SCORING_FEATURES])).dropDuplicates([KEY])
+
+
+def fit_card_model(rows: DataFrame) -> PipelineModel:
+    """Class-weighted logistic model on the scoring features."""
+    rows = training.placed(rows, KEY).persist()
+    try:
+        return training.weighted_logistic(SCORING_FEATURES, LABEL, standardize=True, max_iter=200, tol=1e-6).fit(
+            training.with_class_weights(rows, LABEL))
+    finally:
+        rows.unpersist()
+
+
+PROMOTION_SCHEMA = ("model string, n_train long, n_test long, n_fraud long, recall double, precision double, "
+                    "auc_roc double, promoted boolean")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a model of the training month with one that also knows the latest days, and promote the better.
+
+    Both are saved and judged on transactions that neither has seen. The
+    challenger wins with a higher recall at the decision threshold, or the same
+    recall and a higher precision. A model whose training rows lack a class
+    isn't fitted, has no measures and is never put into production.
+    """
+    month = settled(labelled_once(load_table(spark, data_dir, "card_txn_train")))
+    week = settled(labelled_once(card_txn(spark, data_dir)))
+    test = week.where(F.col("Time") >= RETRAIN_UNTIL)
+    learned = {"champion": month, "challenger": month.unionByName(week.where(F.col("Time") < RETRAIN_UNTIL))}
+
+    def sizes(rows: DataFrame) -> tuple[int, int]:
+        return tuple(rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first())
+
+    n_train = {name: sizes(rows) for name, rows in learned.items()}
+    fitted = [name for name, (n, frauds) in n_train.items() if 0 < frauds < n]
+    paths = dict(zip(fitted, training.in_parallel(month, lambda name: scoring.save_model(
+        fit_card_model(learned[name]), fresh_location(spark, f"card_model_{name}"), SCORING_FEATURES), fitted)))
+
+    measured = {}
+    if paths:
+        scored = settled(reduce(DataFrame.unionByName, [
+            scoring.score_complete_rows(test, scoring.load_model(path)).select(F.lit(name).alias("model"), LABEL, "probability")
+            for name, path in paths.items()]))
+        rates = metrics.classification_metrics(scored, ["model"], label=LABEL, score="probability")
+        areas = metrics.ranking_metrics(scored, ["model"], label=LABEL, score="probability")
+        measured = {r["model"]: (r["recall"], r["precision"], r["auc_roc"]) for r in
+                    rates.join(areas.select("model", "auc_roc"), "model", "left").collect()}
+
+    unknown = (None, None, None)
+    merit = {name: tuple(-1.0 if m is None else m for m in measured.get(name, unknown)[:2]) for name in learned}
+    best = "challenger" if merit["challenger"] > merit["champion"] else "champion"
+    if best in paths:
+        mark_production(spark, CARD_FRAUD, paths[best])
+        # Loaded as the scoring jobs do, so that a broken mark shows here and not in them.
+        _log.info("%s in production, reads %s", best, scoring.model_features(production_model(spark, CARD_FRAUD)))
+    return spark.createDataFrame([(name, n_train[name][0], *sizes(test), *measured.get(name, unknown), name == best)
+                                  for name in learned], PROMOTION_SCHEMA)

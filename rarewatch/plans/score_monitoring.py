@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rarewatch.functions.columns import DEFAULT_THRESHOLD, band_expr, digits_only, flag_expr, nan_to_null
 from rarewatch.operators import metrics, scores
+from rarewatch.operators.calibration import calibrate
 from rarewatch.operators.features import select_columns
 from rarewatch.plans.schema import BILL_FEATURES, BILL_KEYS, BILL_LABEL, BILL_LABEL_KEYS
 from rarewatch.session import fresh_location
@@ -136,6 +137,11 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ranking_metrics(_labelled(spark, data_dir), ["model_version"])
 
 
+def calibrate_bill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and score, the share of frauds that stands behind it, never falling as scores rise."""
+    return calibrate(_labelled(spark, data_dir), "model_version", SCORE, "_label")
+
+
 def attach_bill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score row with the bill features it was scored on.
 
