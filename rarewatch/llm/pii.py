@@ -3,7 +3,7 @@
 The patterns find e-mail and IP addresses, card and phone numbers. A tagger
 that reads characters learns from such labelled spans and finds further ones
 that the patterns miss, such as phone numbers without a plus sign or card
-numbers with a wrong check digit. It reads overlapping windows; each character
+numbers with dots between their groups. It reads overlapping windows; each character
 takes its tag from the window in which it stands nearest to the middle, and
 spans are put together over the whole text.
 
@@ -71,20 +71,19 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def base_spans(text: str, any_card: bool = False) -> list[tuple[int, int, int]]:
-    """``(kind, start, end)`` of every match of the fixed patterns, by kind and start.
+def _is_card(found: str) -> bool:
+    digits = re.sub("[^0-9]", "", found) if len(found) >= 13 else ""
+    return 13 <= len(digits) <= 19 and _passes_luhn(digits)
 
-    ``any_card`` also takes card-like numbers whose check digit is wrong.
-    """
+
+def base_spans(text: str) -> list[tuple[int, int, int]]:
+    """``(kind, start, end)`` of every match of the fixed patterns, by kind and start."""
     spans = [(0, *m) for m in _emails(text)]
     if not re.search("[0-9]", text):
         return spans
     spans += [(1, *m.span()) for m in _IP.finditer(text) if all(
         len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
-    for m in _CARD.finditer(text):
-        digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() >= 13 else ""
-        if 13 <= len(digits) <= 19 and (any_card or _passes_luhn(digits)):
-            spans.append((2, *m.span()))
+    spans += [(2, *m.span()) for m in _CARD.finditer(text) if _is_card(m[0])]
     spans += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
     return spans
 
@@ -223,13 +222,22 @@ def fit_tagger(codes: np.ndarray, tags: np.ndarray, steps: int = _STEPS, seed: i
 
 
 def _labelled(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Windows of a text with their tags; every other phone number is shown without its plus sign."""
-    cuts = [s for _, s, _ in base_spans(text)[::2] if text[s] == "+"]
+    """Windows of a text with their tags.
+
+    Every other match is shown in a spelling that the patterns miss: phone
+    numbers without their plus sign, card numbers with dots between the groups.
+    """
+    spans, shown = base_spans(text), list(text)
     tags = np.zeros(len(text) + WINDOW, np.int8)
-    for kind, start, end in base_spans(text, any_card=True):
+    for kind, start, end in spans:
         tags[start:end] = kind + 1
-    text = "".join(c for i, c in enumerate(text) if i not in cuts) if cuts else text
-    tags = np.delete(tags, cuts)
+    cuts = [start for kind, start, _ in spans[::2] if KINDS[kind] == "phone"]
+    for kind, start, end in spans[::2]:
+        if KINDS[kind] == "card":
+            shown[start:end] = re.sub("[ -]", ".", text[start:end])
+    for start in cuts:
+        shown[start] = ""
+    text, tags = "".join(shown), np.delete(tags, cuts)
     starts = _windows(text)
     if not starts:
         return np.zeros((0, WINDOW), np.int8), np.zeros((0, WINDOW), np.int8)
@@ -272,7 +280,11 @@ def _tagged_spans(text: str, starts: list[int], tags: np.ndarray) -> list[tuple[
     return spans
 
 
-def _plausible(kind: int, found: str) -> bool:
+def _plausible(kind: int, text: str, start: int, end: int) -> bool:
+    """Whether a tagged span can be what its tag says; a card number must be whole and pass its check digit."""
+    found = text[start:end]
+    if KINDS[kind] == "card":
+        return _is_card(found) and not re.search("[0-9]", text[max(start - 1, 0):start] + text[end:end + 1])
     digits = sum(c.isdigit() for c in found)
     return "@" in found[1:-1] if kind == 0 else digits >= (4 if kind == 1 else 7)
 
@@ -307,7 +319,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         for i, text in enumerate(texts):
             base = base_spans(text)
             more = [(k, a, b) for k, a, b in (_tagged_spans(text, starts[i], tags[i]) if starts[i] else [])
-                    if _plausible(k, text[a:b]) and not any(s < b and a < e for _, s, e in base)]
+                    if _plausible(k, text, a, b) and not any(s < b and a < e for _, s, e in base)]
             rows.append([[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans]
                          for spans in (base, sorted(base + more))])
         return pd.DataFrame(rows, columns=["base", "every"])

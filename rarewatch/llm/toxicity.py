@@ -6,8 +6,9 @@ that two terms mean more together than apart, and that a term weighs less in a
 long text, where it may stand by chance: the text's length is a term as well.
 
 Terms are lower-case words and their beginnings, so inflected and compound
-forms share what is learned. Only terms whose presence goes with the label in
-the training texts take part; the rest of a text adds no noise to its score.
+forms share what is learned. Only terms take part whose presence goes with the
+label or against it in the training texts, alone or as one of a pair that says
+more than either member; the rest of a text adds no noise to its score.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ FIT_ROWS = 8000
 PREFIXES = (4, 5, 6, 7)
 #: Terms need this log-likelihood ratio against the label to take part.
 LEAST_ASSOCIATION = 12.0
+#: A pair must tell this much more than its stronger member; there are far more pairs than terms.
+LEAST_PAIR_GAIN = 40.0
+#: Terms, the most frequent ones, that are looked at in pairs.
+PAIR_TERMS = 2000
 LENGTH_TERMS = 24
 FACTORS = 6
 _EPOCHS, _RATE, _DECAY = 200, 0.04, 3e-5
@@ -81,8 +86,26 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(raw, -40, 40))))
 
 
+def _ratio(hits: np.ndarray, seen: np.ndarray, base: float) -> np.ndarray:
+    """Log-likelihood ratio of ``hits`` labelled texts among ``seen``, against a share of ``base``."""
+    log = lambda x, y: np.where(x > 0, x * np.log(np.maximum(x, 1e-12) / np.maximum(y, 1e-12)), 0.0)
+    return 2 * (log(hits, seen * base) + log(seen - hits, seen * (1 - base)))
+
+
+def _paired(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Frequent terms that tell much more about the label together with another one than either does alone."""
+    frequent = np.sort(np.argsort(-seen, kind="stable")[:PAIR_TERMS])
+    frequent = frequent[seen[frequent] > 0]
+    present = np.zeros((len(texts), len(frequent)), np.float32)
+    for row, (terms, _, _) in zip(present, texts):
+        row[np.isin(frequent, terms, assume_unique=True)] = 1
+    ratio = _ratio((present * labels[:, None]).T @ present, present.T @ present, labels.mean())
+    alone = np.diag(ratio)
+    return frequent[(ratio - np.maximum(alone[:, None], alone) >= LEAST_PAIR_GAIN).any(axis=1)]
+
+
 def _associated(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray) -> np.ndarray:
-    """Terms whose presence is more frequent in texts of the label than chance allows."""
+    """Terms whose presence, alone or in a pair, changes how often texts have the label more than chance allows."""
     size = 1 << TERM_BITS
     hit = np.zeros(size)
     seen = np.zeros(size)
@@ -90,12 +113,9 @@ def _associated(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndar
         seen[terms] += 1
         if label:
             hit[terms] += 1
-    terms = np.flatnonzero(hit >= 3)
-    a, n = hit[terms], seen[terms]
-    base = labels.mean()
-    log = lambda x, y: np.where(x > 0, x * np.log(np.maximum(x, 1e-12) / y), 0.0)
-    ratio = 2 * (log(a, n * base) + log(n - a, n * (1 - base)))
-    return terms[(ratio >= LEAST_ASSOCIATION) & (a > n * base)]
+    terms = np.flatnonzero(np.maximum(hit, seen * labels.mean()) >= 3)
+    alone = terms[_ratio(hit[terms], seen[terms], labels.mean()) >= LEAST_ASSOCIATION]
+    return np.union1d(alone, _paired(texts, labels, seen))
 
 
 def fit_machine(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray,
