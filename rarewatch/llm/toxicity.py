@@ -92,16 +92,20 @@ def _ratio(hits: np.ndarray, seen: np.ndarray, base: float) -> np.ndarray:
     return 2 * (log(hits, seen * base) + log(seen - hits, seen * (1 - base)))
 
 
-def _paired(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Frequent terms that tell much more about the label together with another one than either does alone."""
+def _paired(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray, alone: np.ndarray,
+            seen: np.ndarray) -> np.ndarray:
+    """Frequent terms that tell much more about the label together with another one than either does ``alone``."""
     frequent = np.sort(np.argsort(-seen, kind="stable")[:PAIR_TERMS])
     frequent = frequent[seen[frequent] > 0]
     present = np.zeros((len(texts), len(frequent)), np.float32)
     for row, (terms, _, _) in zip(present, texts):
         row[np.isin(frequent, terms, assume_unique=True)] = 1
-    ratio = _ratio((present * labels[:, None]).T @ present, present.T @ present, labels.mean())
-    alone = np.diag(ratio)
-    return frequent[(ratio - np.maximum(alone[:, None], alone) >= LEAST_PAIR_GAIN).any(axis=1)]
+    marked, alone, kept = present[labels > 0], alone[frequent], []
+    # In blocks, so that no full table of pairs is held.
+    for block in np.array_split(np.arange(len(frequent)), -(-len(frequent) // 200) or 1):
+        ratio = _ratio(marked[:, block].T @ marked, present[:, block].T @ present, labels.mean())
+        kept.append(frequent[block][(ratio - np.maximum(alone[block, None], alone) >= LEAST_PAIR_GAIN).any(axis=1)])
+    return np.concatenate(kept)
 
 
 def _associated(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray) -> np.ndarray:
@@ -113,9 +117,11 @@ def _associated(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndar
         seen[terms] += 1
         if label:
             hit[terms] += 1
-    terms = np.flatnonzero(np.maximum(hit, seen * labels.mean()) >= 3)
-    alone = terms[_ratio(hit[terms], seen[terms], labels.mean()) >= LEAST_ASSOCIATION]
-    return np.union1d(alone, _paired(texts, labels, seen))
+    terms = np.flatnonzero(seen)
+    alone = np.zeros(size)
+    alone[terms] = _ratio(hit[terms], seen[terms], labels.mean())
+    often = np.maximum(hit[terms], seen[terms] * labels.mean()) >= 3
+    return np.union1d(terms[often & (alone[terms] >= LEAST_ASSOCIATION)], _paired(texts, labels, alone, seen))
 
 
 def fit_machine(texts: list[tuple[np.ndarray, np.ndarray, int]], labels: np.ndarray,
