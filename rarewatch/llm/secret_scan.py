@@ -4,22 +4,23 @@ The patterns find assignments to secret-like names, access keys and long hex
 strings. Their matches also serve as labelled credentials for grammar
 inference: the strings of a kind form a prefix tree whose states are merged
 while their counts are statistically compatible (Carrasco and Oncina's ALERGIA,
-1994). The resulting automaton gives any string a likelihood. Every token of
-every text that is as long as a labelled value can be is scored against
-ordinary tokens, so keys of a known format are found where no telltale name
-stands before them.
+1994). Spark counts the tree over all credentials of all texts; only its states
+reach the driver, where they are merged. The resulting automaton gives any
+string a likelihood. Every token of every text that is as long as a labelled
+value can be is scored against ordinary tokens, so keys of a known format are
+found where no telltale name stands before them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,8 @@ _PART = re.compile(r"[^.]{%d,}" % LEAST_VALUE)
 #: Tokens whose format a task remembers, as most words come again and again.
 _REMEMBERED = 1 << 17
 
-#: Labelled texts that the automata learn from at most, chosen by hash.
-FIT_TEXTS = 4000
-#: Labelled strings of a kind at most; a prefix tree of that many is small.
-FIT_STRINGS = 2000
+#: States of a prefix tree at most: the prefixes that most credentials share. All credentials are counted on them.
+MOST_STATES = 20_000
 #: Strictness of the test that keeps two states apart (Hoeffding bound).
 MERGE_ALPHA = 0.05
 #: Log-likelihood per character by which a format must beat ordinary text.
@@ -75,6 +74,11 @@ def _symbol(char: str) -> str:
 _SYMBOLS = {ord(c): _symbol(c) for c in map(chr, range(33, 127))}
 _CLASS_SIZE = Counter(_SYMBOLS.values())
 END = ""
+#: Symbols of key characters by number; 0 stands for whatever separates tokens.
+_NUMBERED = [" ", *sorted({_SYMBOLS[c] for c in range(33, 127) if re.match(r"[A-Za-z0-9+/_.=-]", chr(c))})]
+_NUMBERS = np.array([_NUMBERED.index(_SYMBOLS[c]) if _SYMBOLS.get(c) in _NUMBERED else 0 for c in range(128)], np.uint8)
+#: Texts whose symbols are counted at a time.
+_TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -97,24 +101,50 @@ class Automaton:
         return total + self.moves[state].get(END, (0, -math.inf))[1]
 
 
+Tree = list[dict[str, int]]
+
+
+def count_steps(tree: Tree, strings: Iterable[str]) -> Counter:
+    """How often the strings leave each state of a prefix tree by each symbol, or end there.
+
+    Where the tree has no state for a prefix, because hardly any string shares
+    it, nothing tells that state from others: the rest of the string is read
+    from the first state again.
+    """
+    steps: Counter = Counter()
+    for string in strings:
+        state = 0
+        for symbol in string.translate(_SYMBOLS):
+            steps[state, symbol] += 1
+            state = tree[state].get(symbol, 0)
+        steps[state, END] += 1
+    return steps
+
+
 def infer_automaton(strings: Iterable[str], alpha: float = MERGE_ALPHA) -> Automaton:
-    """Merge the compatible states of the strings' prefix tree, nearest to the root first."""
-    next_, count, ending = [{}], [0], [0]
-    taken: list[Counter] = [Counter()]
+    """The automaton of strings that fit in memory, from the tree of all their prefixes."""
+    strings, tree = list(strings), [{}]
     for string in strings:
         state = 0
-        count[0] += 1
         for symbol in string.translate(_SYMBOLS):
-            taken[state][symbol] += 1
-            if symbol not in next_[state]:
-                next_[state][symbol] = len(next_)
-                next_.append({})
-                count.append(0)
-                ending.append(0)
-                taken.append(Counter())
-            state = next_[state][symbol]
-            count[state] += 1
-        ending[state] += 1
+            if symbol not in tree[state]:
+                tree[state][symbol] = len(tree)
+                tree.append({})
+            state = tree[state][symbol]
+    return merge_states(tree, count_steps(tree, strings), alpha)
+
+
+def merge_states(next_: Tree, steps: dict[tuple[int, str], int], alpha: float = MERGE_ALPHA) -> Automaton:
+    """Merge the compatible states of a prefix tree, nearest to the root first."""
+    taken: list[Counter] = [Counter() for _ in next_]
+    count, ending = [0] * len(next_), [0] * len(next_)
+    for (state, symbol), times in sorted(steps.items()):
+        count[state] += times
+        if symbol == END:
+            ending[state] += times
+        else:
+            taken[state][symbol] += times
+            next_[state].setdefault(symbol, 0)
     bound = math.sqrt(0.5 * math.log(2 / alpha))
 
     def differ(x: int, of_x: int, y: int, of_y: int) -> bool:
@@ -129,7 +159,7 @@ def infer_automaton(strings: Iterable[str], alpha: float = MERGE_ALPHA) -> Autom
             if differ(ending[a], count[a], ending[b], count[b]) or any(
                     differ(taken[a][s], count[a], taken[b][s], count[b]) for s in {*taken[a], *taken[b]}):
                 return False
-            pairs += [(next_[a][s], next_[b][s]) for s in next_[a].keys() & next_[b].keys()]
+            pairs += [(next_[a][s], next_[b][s]) for s in next_[a].keys() & next_[b].keys() if next_[b][s]]
         return True
 
     def fold(a: int, b: int) -> None:
@@ -141,10 +171,10 @@ def infer_automaton(strings: Iterable[str], alpha: float = MERGE_ALPHA) -> Autom
             ending[a] += ending[b]
             taken[a].update(taken[b])
             for symbol, child in next_[b].items():
-                if symbol in next_[a]:
-                    pairs.append((next_[a][symbol], child))
-                else:
+                if symbol not in next_[a]:
                     next_[a][symbol] = child
+                elif child:
+                    pairs.append((next_[a][symbol], child))
 
     kept, waiting = [0], [(0, s) for s in sorted(next_[0])]
     while waiting:
@@ -200,38 +230,75 @@ def _value(text: str, kind: int, start: int, end: int) -> str:
     return _ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
 
 
-def _pairs(text: str) -> Counter:
-    """How often each symbol follows another in the tokens of a text, and how often any follows it."""
-    seen: Counter = Counter()
-    for word in re.findall(r"[A-Za-z0-9+/_.=-]+", _HEX.sub(" ", text)):
-        symbols = word.translate(_SYMBOLS)
-        seen.update(map("".join, zip(" " + symbols, symbols)))
-        seen.update(" " + symbols[:-1])
-    return seen
-
-
-def fit_secrets(docs: DataFrame, fit_texts: int = FIT_TEXTS) -> SecretModel:
-    """Learn the formats, and what is ordinary, from at most ``fit_texts`` different texts that hold credentials."""
-    @F.pandas_udf("array<string>")
-    def labelled(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [f"{k}{_value(t, k, a, b)}" for a, k, b in base_spans(t or "")])
-
-    @F.pandas_udf("array<struct<symbols:string,times:long>>")
-    def pairs(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"symbols": s, "times": n} for s, n in _pairs(t).items()])
-
-    likely = F.col("text").rlike(r"(?i)(passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}")
-    sample = stored(docs.where(likely).select("text").distinct().orderBy(F.xxhash64("text")).limit(fit_texts),
-                    "labelled")
-    strings: dict[int, set[str]] = {}
-    for row in sample.select(labelled("text").alias("found")).collect():
-        for found in row["found"]:
-            strings.setdefault(int(found[0]), set()).add(found[1:])
-    by_hash = lambda s: hashlib.sha256(s.encode()).digest()
-    formats = {k: infer_automaton(sorted(v, key=by_hash)[:FIT_STRINGS]) for k, v in sorted(strings.items())}
-    counts = (sample.select(F.explode(pairs("text")).alias("p")).groupBy("p.symbols")
-              .agg(F.sum("p.times").alias("times")).collect())
-    ordinary = Counter({tuple(r["symbols"]) if len(r["symbols"]) == 2 else r["symbols"]: r["times"] for r in counts})
+def _pairs(texts: list[str]) -> Counter:
+    """How often each symbol follows another in the tokens of some texts; a token's first one follows a space."""
+    numbers = _NUMBERS[np.frombuffer(_HEX.sub(" ", " ".join(["", *texts])).encode("ascii", "replace"), np.uint8)]
+    size = len(_NUMBERED)
+    times = np.bincount(numbers[:-1].astype(np.int16) * size + numbers[1:], minlength=size * size)
+    return Counter({_NUMBERED[at // size] + _NUMBERED[at % size]: int(times[at])
+                    for at in np.flatnonzero(times) if at % size})
+
+
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The credentials in texts by kind, and without a kind the pairs of symbols, each with its count."""
+    for batch in batches:
+        found: Counter = Counter()
+        for at in range(0, len(batch), _TOGETHER):
+            texts = batch["text"].iloc[at:at + _TOGETHER].tolist()
+            found.update((k, _value(t, k, a, b)) for t in texts for a, k, b in base_spans(t))
+            for pair, times in _pairs(texts).items():
+                found[-1, pair] += times
+        yield pd.DataFrame([(*key, times) for key, times in found.items()], columns=["kind", "value", "times"])
+
+
+def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every prefix of every value, named by a rolling hash, with its count."""
+    for batch in batches:
+        found: Counter = Counter()
+        for value in batch["value"]:
+            node = 1
+            for depth, symbol in enumerate(value.translate(_SYMBOLS), start=1):
+                parent, node = node, (node * 1_000_003 + ord(symbol)) % ((1 << 61) - 1)
+                found[depth, parent, symbol, node] += 1
+        yield pd.DataFrame([(*key, times) for key, times in found.items()],
+                           columns=["depth", "parent", "symbol", "node", "times"])
+
+
+def learn_format(values: DataFrame) -> Automaton:
+    """The automaton of all strings in the column ``value``, however many there are."""
+    shared = (values.mapInPandas(_prefixes, "depth int, parent long, symbol string, node long, times long")
+              .groupBy("depth", "parent", "symbol", "node").agg(F.sum("times").alias("times")).where("times > 1")
+              .orderBy(F.desc("times"), "depth", "node").limit(MOST_STATES).collect())
+    number = {1: 0} | {row["node"]: state for state, row in enumerate(shared, start=1)}
+    tree: Tree = [{} for _ in number]
+    for row in shared:
+        tree[number[row["parent"]]][row["symbol"]] = number[row["node"]]
+
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(*key, times) for key, times in count_steps(tree, batch["value"]).items()],
+                               columns=["state", "symbol", "times"])
+
+    counted = (values.mapInPandas(steps, "state int, symbol string, times long")
+               .groupBy("state", "symbol").agg(F.sum("times").alias("times")).collect())
+    return merge_states(tree, {(row["state"], row["symbol"]): row["times"] for row in counted})
+
+
+def fit_secrets(docs: DataFrame) -> SecretModel:
+    """Learn the formats from all credentials that the patterns find, and what is ordinary from all texts.
+
+    Equal texts, and equal credentials of a kind, count once.
+    """
+    examples = stored(docs.where("text is not null").select("text").distinct()
+                      .mapInPandas(_examples, "kind int, value string, times long")
+                      .groupBy("kind", "value").agg(F.sum("times").alias("times")), "examples")
+    kinds = sorted(row["kind"] for row in examples.where("kind >= 0").select("kind").distinct().collect())
+    formats = {k: learn_format(examples.where(F.col("kind") == k).select("value")) for k in kinds}
+    ordinary: Counter = Counter()
+    for row in examples.where("kind < 0").collect():
+        before, symbol = row["value"]
+        ordinary[before, symbol] += row["times"]
+        ordinary[before] += row["times"]
     return SecretModel(formats, ordinary)
 
 
