@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from rarewatch.operators import training
 from rarewatch.operators.resample import nearest_neighbours, oversample_minority
 from rarewatch.plans import card_models
 from tests.oracle import assert_same
@@ -89,6 +90,14 @@ def test_kfold_recall(spark, data_root):
             assert r["recall"] >= 0.6 and r["precision"] > 0
 
 
+def test_folds_share_rows_prepared_once(spark, sf01, monkeypatch):
+    weigh, read = training.with_class_weights, []
+    monkeypatch.setattr(training, "with_class_weights",
+                        lambda df, label: read.append(frozenset(df.inputFiles())) or weigh(df, label))
+    assert len(card_models.kfold_recall_estimate(spark, sf01, folds=2).collect()) == 2
+    assert len(read) == 2 and len(set(read)) == 1 and not any("card_txn" in name for name in read[0])
+
+
 def test_smote_small_case(spark):
     rows = [(i, 1, float(i), float(i)) for i in range(3)] + [(10 + i, 0, 5.0 + i, -1.0) for i in range(9)]
     df = spark.createDataFrame(rows, "txn_id long, Class int, a double, b double")
