@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -146,6 +147,19 @@ def test_search_returns_a_ranked_leaderboard(spark, sf01):
     assert load_model(board[0]["model_path"]) is not None
 
 
+def test_search_fits_several_trials_at_once(spark):
+    both = threading.Barrier(2, timeout=20)
+
+    class Waiting:
+        def fit(self, rows):
+            return both.wait()
+
+    rows = spark.range(1)
+    trials = [training.Trial(n, "waits for the other", "", Waiting()) for n in (1, 2)]
+    found = training.run_search(rows, rows, trials, "label", lambda model, valid: {"recall": 1.0})
+    assert [r["trial"] for r in found] == [1, 2]
+
+
 def test_explore_has_every_section(spark, sf01):
     from rarewatch.plans import card_profile
     got = {r["section"] for r in card_profile.explore_card_txn(spark, sf01).select("section").distinct().collect()}
