@@ -99,6 +99,16 @@ def test_folds_share_rows_prepared_once(spark, sf01, monkeypatch):
     assert len(read) == 2 and len(set(read)) == 1 and not any("card_txn" in name for name in read[0])
 
 
+def test_rows_meet_by_key_once_and_copies_are_dropped_there(spark, capsys):
+    df = spark.createDataFrame([(i % 40, i % 2, float(i % 40)) for i in range(120)] + [(None, 1, 1.0), (1, 1, 7.0)],
+                               "txn_id long, Class int, a double")
+    rows = training.model_rows(df, ["a"], "Class", "txn_id").sortWithinPartitions("txn_id")
+    assert rows.count() == 42
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_smote_small_case(spark):
     rows = [(i, 1, float(i), float(i)) for i in range(3)] + [(10 + i, 0, 5.0 + i, -1.0) for i in range(9)]
     df = spark.createDataFrame(rows, "txn_id long, Class int, a double, b double")
